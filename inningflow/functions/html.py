@@ -1,0 +1,76 @@
+"""Markup extraction as native Column expressions.
+
+Landed pages come from templated sites, so elements are found with Java regular
+expressions evaluated inside whole-stage code generation instead of a per-row Python
+parser. Patterns accept any attribute order, either quote style and any letter case.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from inningflow.functions.text import strip_ws
+
+
+def _c(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def open_tag_with_class(tag: str, class_token: str) -> str:
+    """Regex for an opening tag whose class list contains `class_token` as a whole token."""
+    return (
+        rf"<{tag}\b[^>]*?\bclass\s*=\s*([\"'])(?:(?!\1).)*?(?<![^\s\"']){class_token}"
+        rf"(?![^\s\"'])(?:(?!\1).)*\1[^>]*>"
+    )
+
+
+def open_tag_with_exact_class(tag: str, class_value: str) -> str:
+    """Regex for an opening tag whose class attribute is exactly `class_value`."""
+    return rf"<{tag}\b[^>]*?\bclass\s*=\s*([\"']){class_value}\1[^>]*>"
+
+
+def element_inners(html: Column | str, tag: str, class_token: str) -> Column:
+    """Inner markup of every `tag.class_token` element, in document order.
+
+    The element is assumed not to contain another element with the same tag name.
+    """
+    pattern = rf"(?is){open_tag_with_class(tag, class_token)}(.*?)</{tag}\s*>"
+    return F.regexp_extract_all(_c(html), F.lit(pattern), 2)
+
+
+def inners(html: Column | str, tag: str) -> Column:
+    """Inner markup of every `tag` element, in document order."""
+    return F.regexp_extract_all(_c(html), F.lit(rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>"), 1)
+
+
+def first_inner(html: Column | str, tag: str) -> Column:
+    """Inner markup of the first `tag` element, or '' when there is none."""
+    return F.regexp_extract(_c(html), rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>", 1)
+
+
+def split_at_elements(html: Column | str, tag: str, class_token: str) -> Column:
+    """Cut markup at every opening `tag.class_token`; element i of the result (from 1) starts
+    right after the i-th such tag and runs to the next one. Works for nested elements."""
+    return F.split(_c(html), rf"(?is){open_tag_with_class(tag, class_token)}")
+
+
+def unescape(c: Column | str) -> Column:
+    """Decode the character references a templated page may carry."""
+    col = _c(c)
+    col = F.regexp_replace(col, r"(?i)&nbsp;|&#160;|&#xa0;", "\u00a0")
+    col = F.regexp_replace(col, r"(?i)&lt;", "<")
+    col = F.regexp_replace(col, r"(?i)&gt;", ">")
+    col = F.regexp_replace(col, r"(?i)&quot;|&#34;", '"')
+    col = F.regexp_replace(col, r"(?i)&#39;|&#x27;|&apos;", "'")
+    return F.regexp_replace(col, r"(?i)&amp;|&#38;", "&")
+
+
+def text_of(markup: Column | str) -> Column:
+    """Text content of a markup fragment: tags removed, references decoded, not trimmed."""
+    return unescape(F.regexp_replace(_c(markup), r"(?s)<!--.*?-->|<[^>]*>", ""))
+
+
+def trimmed_text(markup: Column | str) -> Column:
+    """Text content with surrounding white space (non-breaking spaces included) removed."""
+    return strip_ws(text_of(markup))
