@@ -182,9 +182,13 @@ def event_totals_last(payloads: DataFrame) -> DataFrame:
 
 def latest_market_total(totals: DataFrame, day: dt.date | None = None) -> DataFrame:
     """One market total per exact matchup (optionally of one day): the latest fetch, then the
-    largest payload_id."""
+    largest payload_id, then (a doubleheader listed twice in one response) the later event."""
     rows = totals if day is None else totals.filter(F.col("game_date") == F.lit(day))
-    return last_per_key(rows.select(*MATCHUP, "fetched_at", "payload_id", "total"), MATCHUP, ["fetched_at", "payload_id"])
+    return last_per_key(
+        rows.select(*MATCHUP, "fetched_at", "payload_id", "event_pos", "total"),
+        MATCHUP,
+        ["fetched_at", "payload_id", "event_pos"],
+    )
 
 
 def prop_quotes_from_feed(payloads: DataFrame) -> DataFrame:
@@ -280,12 +284,17 @@ def value_bets(picks: DataFrame, props: DataFrame, day: dt.date | None = None) -
 
     Quotes fetched on a game's own (New York) day and starting that UTC day count; with `day`
     only that date is compared, otherwise every date with quotes. Per matchup the latest fetch
-    (then the largest payload_id) stands; it is matched to the distinct picks of the matchup.
+    (then the largest payload_id, then the later event of a response listing the matchup
+    twice) stands; it is matched to the distinct picks of the matchup.
     """
     q = props.filter(F.col("fetched_date") == F.col("game_date"))
     if day is not None:
         q = q.filter(F.col("game_date") == F.lit(day))
-    latest = last_per_key(q.select(*MATCHUP, "fetched_at", "payload_id", "yrfi_odds"), MATCHUP, ["fetched_at", "payload_id"])
+    latest = last_per_key(
+        q.select(*MATCHUP, "fetched_at", "payload_id", "event_pos", "yrfi_odds"),
+        MATCHUP,
+        ["fetched_at", "payload_id", "event_pos"],
+    )
     joined = picks.select(*MATCHUP, "yrfi_prob").distinct().join(latest, MATCHUP, "inner")
     return joined.select(
         *MATCHUP,
