@@ -151,12 +151,12 @@ def upsert_games(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
     Existing rows whose (game_date, away_team, home_team) equals a batch row's are dropped;
     every batch row is added, doubleheaders included. Batch rows get ingest_seq values above
-    those kept, numbered in (game_date, game_id) order, so re-running with the same inputs
-    gives the same table. yrfi is recomputed from first-inning runs on all rows.
+    every stored one, numbered in (game_date, game_id) order, so re-running with the same
+    inputs gives the same table. yrfi is recomputed from first-inning runs on all rows.
     """
     keys = batch.select(*MATCHUP).distinct()
     kept = existing.join(keys, MATCHUP, "left_anti")
-    base = kept.agg(F.coalesce(F.max("ingest_seq"), F.lit(0)).alias("base"))
+    base = existing.agg(F.coalesce(F.max("ingest_seq"), F.lit(0)).alias("base"))
     numbered = append_sequence(batch, base, ["game_date", "game_id"])
     out = kept.select(*numbered.columns).unionByName(numbered)
     return out.withColumn("yrfi", yrfi_flag("away_1st", "home_1st")).withColumn(
