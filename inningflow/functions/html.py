@@ -18,16 +18,18 @@ def _c(c: Column | str) -> Column:
 
 
 def open_tag_with_class(tag: str, class_token: str) -> str:
-    """Regex for an opening tag whose class list contains `class_token` as a whole token."""
-    return (
-        rf"<{tag}\b[^>]*?\bclass\s*=\s*([\"'])(?:(?!\1).)*?(?<![^\s\"']){class_token}"
-        rf"(?![^\s\"'])(?:(?!\1).)*\1[^>]*>"
-    )
+    """Regex for an opening tag whose class list contains `class_token` as a whole token.
+
+    Written without back-references or look-arounds so the matcher never backtracks far.
+    """
+    dq = rf'"(?:[^"]*\s)?{class_token}(?:\s[^"]*)?"'
+    sq = rf"'(?:[^']*\s)?{class_token}(?:\s[^']*)?'"
+    return rf"<{tag}\b[^>]*?\sclass\s*=\s*(?:{dq}|{sq})[^>]*>"
 
 
 def open_tag_with_exact_class(tag: str, class_value: str) -> str:
     """Regex for an opening tag whose class attribute is exactly `class_value`."""
-    return rf"<{tag}\b[^>]*?\bclass\s*=\s*([\"']){class_value}\1[^>]*>"
+    return rf"""<{tag}\b[^>]*?\sclass\s*=\s*(?:"{class_value}"|'{class_value}')[^>]*>"""
 
 
 def element_inners(html: Column | str, tag: str, class_token: str) -> Column:
@@ -36,7 +38,7 @@ def element_inners(html: Column | str, tag: str, class_token: str) -> Column:
     The element is assumed not to contain another element with the same tag name.
     """
     pattern = rf"(?is){open_tag_with_class(tag, class_token)}(.*?)</{tag}\s*>"
-    return F.regexp_extract_all(_c(html), F.lit(pattern), 2)
+    return F.regexp_extract_all(_c(html), F.lit(pattern), 1)
 
 
 def inners(html: Column | str, tag: str) -> Column:

@@ -44,8 +44,9 @@ def pick_book_lines(payloads: DataFrame, bookmakers: DataFrame) -> DataFrame:
     row. Later (market_pos, outcome_pos) entries win when an outcome repeats. The priority
     map is one row (an aggregate without grouping), so broadcasting it is always safe.
     """
+    needed = ["payload_id", "requested_date", "league", "body", "events", "is_valid"]
     events = event_rows(
-        payloads.filter(F.col("odds_format") == "decimal").select("payload_id", "requested_date", "league", "body")
+        payloads.filter(F.col("odds_format") == "decimal").select(*[c for c in needed if c in payloads.columns])
     )
     ranked = F.transform(
         F.coalesce(F.col("event.bookmakers"), F.array()),

@@ -18,7 +18,7 @@ from inningflow.operators import form, games
 from inningflow.sources import store
 from inningflow.sources.boxscore_pages import BOXSCORE_COLUMNS, accepted, parse_pages, rejected
 from inningflow.sources.scoreboards import scoreboard_game_ids as _game_ids
-from inningflow.sources.tables import read_table
+from inningflow.sources.tables import read_table, spread
 
 
 def _typed(spark: SparkSession, tables_dir: str, keep_stored_label: bool = False) -> DataFrame:
@@ -98,17 +98,17 @@ def training_set_without_leakage(spark: SparkSession, tables_dir: str) -> DataFr
 
 def scoreboard_game_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games each landed scoreboard announces, one row per game and requested date."""
-    return _game_ids(read_table(spark, tables_dir, "scoreboard_payloads"))
+    return _game_ids(spread(read_table(spark, tables_dir, "scoreboard_payloads")))
 
 
 def extract_boxscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed box score page with two team names, parsed."""
-    return accepted(parse_pages(read_table(spark, tables_dir, "boxscore_pages")))
+    return accepted(parse_pages(spread(read_table(spark, tables_dir, "boxscore_pages"))))
 
 
 def boxscore_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages with fewer than two team names; written to the quarantine table."""
-    bad = rejected(parse_pages(read_table(spark, tables_dir, "boxscore_pages")))
+    bad = rejected(parse_pages(spread(read_table(spark, tables_dir, "boxscore_pages"))))
     return store.write_and_reload(bad, store.location(spark, tables_dir, "quarantine", "boxscore_pages"))
 
 
@@ -117,7 +117,7 @@ def late_scoring_corrections(
 ) -> DataFrame:
     """Games whose first-inning line changed between final fetches (dates before `before`)."""
     pages = read_table(spark, tables_dir, "boxscore_pages").filter(F.col("requested_date") < F.lit(before))
-    finals = accepted(parse_pages(pages)).filter(F.col("away_score").isNotNull() & F.col("home_score").isNotNull())
+    finals = accepted(parse_pages(spread(pages))).filter(F.col("away_score").isNotNull() & F.col("home_score").isNotNull())
     latest = F.max_by(F.struct("away_1st", "home_1st"), F.struct("fetched_at", "page_id"))
     out = (
         finals.groupBy("game_id")
@@ -193,13 +193,21 @@ def refresh_batch(
 def refreshed_games(
     spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date, quarantine: bool = True
 ) -> DataFrame:
-    """The game table after upserting the start..end refresh (not written)."""
-    parsed = parse_pages(read_table(spark, tables_dir, "boxscore_pages"))
+    """The game table after upserting the start..end refresh (not written).
+
+    Only pages of games the scoreboards list for the window are parsed (a semi-join on the
+    listed game ids), so a daily refresh costs the window's pages, not the whole landing
+    history. Their rejected pages go to the quarantine table.
+    """
+    game_ids = _game_ids(spread(read_table(spark, tables_dir, "scoreboard_payloads")))
+    listed = game_ids.filter(F.col("requested_date").between(F.lit(start), F.lit(end))).select("game_id").distinct()
+    pages = read_table(spark, tables_dir, "boxscore_pages").join(listed, "game_id", "left_semi")
+    parsed = store.write_and_reload(
+        parse_pages(spread(pages)), store.location(spark, tables_dir, "staging", f"pages-{start}-{end}")
+    )
     if quarantine:
         store.write_table(rejected(parsed), store.location(spark, tables_dir, "quarantine", "boxscore_pages"))
-    batch = refresh_batch(
-        _game_ids(read_table(spark, tables_dir, "scoreboard_payloads")), accepted(parsed), start, end
-    )
+    batch = refresh_batch(game_ids, accepted(parsed), start, end)
     existing = _typed(spark, tables_dir)
     return games.upsert_games(existing, batch).select(*GAME_COLUMNS)
 

@@ -22,7 +22,7 @@ from inningflow.models import forest
 from inningflow.plans.games import training_rows
 from inningflow.plans.odds import patched_lines
 from inningflow.sources import store
-from inningflow.sources.tables import read_table
+from inningflow.sources.tables import read_table, spread
 
 SPLIT_COLUMNS = ["ingest_seq", "yrfi", "is_test"]
 MARKET_FEATURES = ["spread_diff", "ml_diff", "log_odds_diff", "total"]
@@ -127,7 +127,7 @@ def train_baseline_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _day_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return markets.latest_market_total(markets.event_totals_first(read_table(spark, tables_dir, "odds_payloads")))
+    return markets.latest_market_total(markets.event_totals_first(spread(read_table(spark, tables_dir, "odds_payloads"))))
 
 
 def pregame_features(typed: DataFrame, market: DataFrame, as_of: dt.date) -> DataFrame:

@@ -13,9 +13,9 @@ from inningflow.operators.games import type_games
 from inningflow.operators.sequence import append_sequence
 from inningflow.sources import store
 from inningflow.sources.odds_feed import flatten_odds_quotes as _flatten
-from inningflow.sources.odds_feed import rejected_payloads
+from inningflow.sources.odds_feed import rejected_payloads, with_events
 from inningflow.sources.prop_pages import extract_prop_quotes as _extract_props
-from inningflow.sources.tables import read_table
+from inningflow.sources.tables import read_table, spread
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def ats_cover_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_odds_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed odds response unnested to one row per event, book, market and outcome."""
-    return _flatten(read_table(spark, tables_dir, "odds_payloads"))
+    return _flatten(spread(read_table(spark, tables_dir, "odds_payloads")))
 
 
 def pick_book_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide line per event of every decimal response, from the most preferred listed book."""
-    lines = markets.pick_book_lines(read_table(spark, tables_dir, "odds_payloads"), read_table(spark, tables_dir, "bookmakers"))
+    lines = markets.pick_book_lines(spread(read_table(spark, tables_dir, "odds_payloads")), read_table(spark, tables_dir, "bookmakers"))
     return lines.drop("requested_date", "league")
 
 
@@ -85,7 +85,7 @@ def odds_snapshot_as_of(
     spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of, cutoff: str = SEASON.cutoff
 ) -> DataFrame:
     """The decimal response standing for each league-date's market at the cutoff."""
-    return markets.odds_snapshot_as_of(read_table(spark, tables_dir, "odds_payloads"), as_of, cutoff)
+    return markets.odds_snapshot_as_of(spread(read_table(spark, tables_dir, "odds_payloads")), as_of, cutoff)
 
 
 def refreshed_odds(
@@ -99,18 +99,25 @@ def refreshed_odds(
 ) -> DataFrame:
     """The stored odds table after backfilling the dates it lacks (not written).
 
-    For each missing date and league the snapshot standing at the cutoff is read with the
-    preferred-book rule; the batch follows the stored rows in (requested_date, league,
-    event_pos) order and the last row per exact matchup key is kept. New rows are numbered
-    above the stored ones.
+    Only responses requested for a missing date are read: the date spine (one row per day of
+    the range) is broadcast into a semi-join, and those bodies are parsed once into a staged
+    table that the snapshot choice, the reject log and the line picking all read. For each
+    missing date and league the snapshot standing at the cutoff gives the batch, which follows
+    the stored rows in (requested_date, league, event_pos) order; the last row per exact
+    matchup key is kept. New rows are numbered above the stored ones.
     """
-    payloads = read_table(spark, tables_dir, "odds_payloads")
     existing = read_table(spark, tables_dir, "odds_lines")
     missing = odds_lines.missing_odds_dates(existing, start, end, update_existing).withColumnRenamed(
         "game_date", "requested_date"
     )
-    chosen = markets.odds_snapshot_as_of(payloads, as_of, cutoff).join(missing, "requested_date", "left_semi")
-    batch_payloads = payloads.join(chosen.select("payload_id"), "payload_id", "left_semi")
+    wanted = read_table(spark, tables_dir, "odds_payloads").join(F.broadcast(missing), "requested_date", "left_semi")
+    parsed = store.write_and_reload(
+        with_events(spread(wanted)).drop("body"),
+        store.location(spark, tables_dir, "staging", f"odds_payloads-{start}-{end}-{update_existing}"),
+    )
+    store.write_table(rejected_payloads(parsed), store.location(spark, tables_dir, "quarantine", "odds_payloads"))
+    chosen = markets.odds_snapshot_as_of(parsed, as_of, cutoff)
+    batch_payloads = parsed.join(chosen.select("payload_id"), "payload_id", "left_semi")
     batch = markets.pick_book_lines(batch_payloads, read_table(spark, tables_dir, "bookmakers"))
     base = existing.agg(F.coalesce(F.max("ingest_seq"), F.lit(0)).alias("base"))
     numbered = append_sequence(batch, base, ["requested_date", "league", "event_pos"])
@@ -130,8 +137,6 @@ def ingest_odds(
     update_existing: bool = False,
 ) -> DataFrame:
     """Backfill and refresh the stored odds table; writes it, its reject log and odds with scores."""
-    payloads = read_table(spark, tables_dir, "odds_payloads")
-    store.write_table(rejected_payloads(payloads), store.location(spark, tables_dir, "quarantine", "odds_payloads"))
     out = store.write_and_reload(
         refreshed_odds(spark, tables_dir, start, end, as_of, update_existing),
         store.location(spark, tables_dir, "tables", "odds_lines"),
@@ -145,19 +150,19 @@ def ingest_odds(
 
 def ingest_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market totals from live odds (first book with a usable line); writes the totals table."""
-    out = markets.event_totals_first(read_table(spark, tables_dir, "odds_payloads"))
+    out = markets.event_totals_first(spread(read_table(spark, tables_dir, "odds_payloads")))
     return store.write_and_reload(out, store.location(spark, tables_dir, "tables", "totals"))
 
 
 def ingest_slate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily slate with start times and the last listing book's total; writes the slate table."""
-    out = markets.event_totals_last(read_table(spark, tables_dir, "odds_payloads"))
+    out = markets.event_totals_last(spread(read_table(spark, tables_dir, "odds_payloads")))
     return store.write_and_reload(out, store.location(spark, tables_dir, "tables", "slate_totals"))
 
 
 def prop_quotes_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yes and no prices of the first-inning prop market per event of landed odds responses."""
-    return markets.prop_quotes_from_feed(read_table(spark, tables_dir, "odds_payloads"))
+    return markets.prop_quotes_from_feed(spread(read_table(spark, tables_dir, "odds_payloads")))
 
 
 def market_implied_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,10 +177,10 @@ def book_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_prop_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-inning run prices per game and book from landed prop pages; writes the prop quotes table."""
-    out = _extract_props(read_table(spark, tables_dir, "prop_pages"))
+    out = _extract_props(spread(read_table(spark, tables_dir, "prop_pages")))
     return store.write_and_reload(out, store.location(spark, tables_dir, "tables", "prop_quotes"))
 
 
 def best_prop_price_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best first-inning yes price per game and day across books."""
-    return markets.best_prop_price_by_game(_extract_props(read_table(spark, tables_dir, "prop_pages")))
+    return markets.best_prop_price_by_game(_extract_props(spread(read_table(spark, tables_dir, "prop_pages"))))

@@ -12,7 +12,7 @@ from inningflow.operators import markets, picks
 from inningflow.operators.metrics import classification_report, roc_auc
 from inningflow.operators.quantiles import quantile_tiers
 from inningflow.sources import store
-from inningflow.sources.tables import read_table
+from inningflow.sources.tables import read_table, spread
 
 GRADED_COLUMNS = ["game_date", "away_team", "home_team", "yrfi_prob", "tier", "label", "correct"]
 
@@ -135,14 +135,14 @@ def pick_quantile_tiers_approx(spark: SparkSession, tables_dir: str) -> DataFram
 
 def value_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored predictions of the games the market lists, tiered, with the market total; written."""
-    market = markets.latest_market_total(markets.event_totals_first(read_table(spark, tables_dir, "odds_payloads")))
+    market = markets.latest_market_total(markets.event_totals_first(spread(read_table(spark, tables_dir, "odds_payloads"))))
     out = markets.value_targets(read_table(spark, tables_dir, "yrfi_picks"), market)
     return store.write_and_reload(out, store.location(spark, tables_dir, "tables", "value_targets"))
 
 
 def value_bets(spark: SparkSession, tables_dir: str, day: dt.date = SEASON.as_of) -> DataFrame:
     """One day's games ranked by the expected value of a first-inning run bet; written."""
-    props = markets.prop_quotes_from_feed(read_table(spark, tables_dir, "odds_payloads"))
+    props = markets.prop_quotes_from_feed(spread(read_table(spark, tables_dir, "odds_payloads")))
     out = markets.value_bets(read_table(spark, tables_dir, "yrfi_picks"), props, day)
     written = store.write_and_reload(out, store.location(spark, tables_dir, "tables", f"value_bets-{day}"))
     return written.orderBy(F.desc_nulls_last("model_ev"), "game_date", "away_team", "home_team")
@@ -150,5 +150,5 @@ def value_bets(spark: SparkSession, tables_dir: str, day: dt.date = SEASON.as_of
 
 def value_bets_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily value-bet comparison for every date with prop quotes."""
-    props = markets.prop_quotes_from_feed(read_table(spark, tables_dir, "odds_payloads"))
+    props = markets.prop_quotes_from_feed(spread(read_table(spark, tables_dir, "odds_payloads")))
     return markets.value_bets(read_table(spark, tables_dir, "yrfi_picks"), props, None)

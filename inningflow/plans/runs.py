@@ -24,7 +24,7 @@ from inningflow.plans.games import refreshed_games, training_rows
 from inningflow.plans.odds import refreshed_odds
 from inningflow.plans.runner import StageRun
 from inningflow.sources import store
-from inningflow.sources.tables import read_table
+from inningflow.sources.tables import read_table, spread
 
 
 def daily_yrfi_run(
@@ -51,7 +51,7 @@ def daily_yrfi_run(
         lambda: forest.save_model(forest.forest_classifier(FEATURES, "yrfi").fit(split.filter(~F.col("is_test"))), model_dir),
     )
     model = forest.PipelineModel.load(version)
-    market = markets.latest_market_total(markets.event_totals_first(read_table(spark, tables_dir, "odds_payloads")))
+    market = markets.latest_market_total(markets.event_totals_first(spread(read_table(spark, tables_dir, "odds_payloads"))))
     all_rows = feats.matchup_features(games, market, as_of)
     run.table("audit", f"missing_totals-{as_of}", lambda: feats.missing_totals(all_rows, market, as_of))
     features = run.table("features", "features", lambda: feats.complete_features(all_rows))

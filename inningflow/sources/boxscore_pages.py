@@ -41,7 +41,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         H.element_inners(page, "div", "Gamestrip__Record").alias("records"),
         H.element_inners(page, "div", "Gamestrip__Score").alias("scores"),
         page.rlike(_LINESCORE_OPEN).alias("has_table"),
-        F.regexp_extract(page, _LINESCORE, 2).alias("table"),
+        F.regexp_extract(page, _LINESCORE, 1).alias("table"),
     )
     s2 = s1.select(
         *keys,

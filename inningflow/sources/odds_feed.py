@@ -23,7 +23,13 @@ def parsed_body(body: Column | str = "body") -> Column:
 
 
 def with_events(payloads: DataFrame) -> DataFrame:
-    """Adds `events` (array of event structs) and `is_valid` to each payload row."""
+    """Adds `events` (array of event structs) and `is_valid` to each payload row.
+
+    Payloads parsed before (they already carry both columns) are returned as they are, so a
+    job can parse once, stage the result and run several steps over it.
+    """
+    if "events" in payloads.columns and "is_valid" in payloads.columns:
+        return payloads
     p = payloads.withColumn("_parsed", parsed_body("body"))
     valid = F.col("_parsed").isNotNull() & F.col(f"_parsed.{CORRUPT}").isNull()
     return p.withColumn("is_valid", valid).withColumn("events", F.when(valid, F.col("_parsed.data"))).drop("_parsed")
@@ -40,7 +46,7 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
 
 def event_rows(payloads: DataFrame) -> DataFrame:
     """One row per event of every valid payload: payload columns, `event_pos` (from 0) and `event`."""
-    keep = [c for c in payloads.columns if c != "body"]
+    keep = [c for c in payloads.columns if c not in ("body", "events", "is_valid")]
     return (
         with_events(payloads)
         .filter("is_valid")

@@ -30,3 +30,17 @@ def read_optional(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return spark.createDataFrame([], schemas.TABLES[name])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the files gave fewer scan partitions.
+
+    Landed pages and responses are large rows; a folder with a few big files would otherwise
+    parse on a few cores. With many files (the normal case at scale) this is a no-op, so the
+    round-robin shuffle is only paid when it buys parallelism. Filters on `df` are pushed
+    below the shuffle by the optimizer.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
