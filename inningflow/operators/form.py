@@ -7,17 +7,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from inningflow.operators.rolling import rolling_means
+
 FEATURES = ["away_yrfi_rate", "away_avg_1st", "home_yrfi_rate", "home_avg_1st"]
 GAME_ORDER = ["game_date", "game_id", "ingest_seq"]
 
 
 def _rolling(games: DataFrame, role: str, n: int, min_periods: int, include_current: bool) -> DataFrame:
-    team, runs = f"{role}_team", f"{role}_1st"
-    frame = (-(n - 1), 0) if include_current else (-n, -1)
-    w = Window.partitionBy(team).orderBy(*GAME_ORDER).rowsBetween(*frame)
-    enough = F.count(F.lit(1)).over(w) >= min_periods
-    return games.withColumn(f"{role}_yrfi_rate", F.when(enough, F.avg("yrfi").over(w))).withColumn(
-        f"{role}_avg_1st", F.when(enough, F.avg(runs).over(w))
+    return rolling_means(
+        games,
+        key=f"{role}_team",
+        order=GAME_ORDER,
+        values={f"{role}_yrfi_rate": "yrfi", f"{role}_avg_1st": f"{role}_1st"},
+        n=n,
+        min_periods=min_periods,
+        include_current=include_current,
+        bucket=F.date_trunc("month", F.col("game_date")),
     )
 
 
@@ -29,7 +34,8 @@ def rolling_form(
     Rows of a team in a role are ordered by (game_date, game_id, ingest_seq). With
     `include_current` the window ends at the game itself (the label leaks into its own
     features); without it the window is the `n` rows before. A mean over fewer than
-    `min_periods` rows is null. One shuffle per role, keyed by team.
+    `min_periods` rows is null. Windows run per (team, month) with the preceding rows
+    attached (see `inningflow.operators.rolling`), so a busy team spreads over many tasks.
     """
     return _rolling(_rolling(games, "away", n, min_periods, include_current), "home", n, min_periods, include_current)
 
