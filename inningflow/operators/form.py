@@ -7,37 +7,49 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inningflow.operators.rolling import rolling_means
+from inningflow.operators.rolling import MAX_KEY_ROWS, bucketed_rolling_means, busiest_key_rows, plain_rolling_means
 
 FEATURES = ["away_yrfi_rate", "away_avg_1st", "home_yrfi_rate", "home_avg_1st"]
 GAME_ORDER = ["game_date", "game_id", "ingest_seq"]
 
 
-def _rolling(games: DataFrame, role: str, n: int, min_periods: int, include_current: bool) -> DataFrame:
-    return rolling_means(
-        games,
-        key=f"{role}_team",
-        order=GAME_ORDER,
-        values={f"{role}_yrfi_rate": "yrfi", f"{role}_avg_1st": f"{role}_1st"},
-        n=n,
-        min_periods=min_periods,
-        include_current=include_current,
-        bucket=F.date_trunc("month", F.col("game_date")),
-    )
+def _role_values(role: str) -> dict[str, str]:
+    return {f"{role}_yrfi_rate": "yrfi", f"{role}_avg_1st": f"{role}_1st"}
 
 
 def rolling_form(
-    games: DataFrame, n: int = 10, min_periods: int = 3, include_current: bool = True
+    games: DataFrame,
+    n: int = 10,
+    min_periods: int = 3,
+    include_current: bool = True,
+    max_key_rows: int = MAX_KEY_ROWS,
 ) -> DataFrame:
     """Each side's mean label and mean own first-inning runs over its last `n` rows in that role.
 
     Rows of a team in a role are ordered by (game_date, game_id, ingest_seq). With
     `include_current` the window ends at the game itself (the label leaks into its own
     features); without it the window is the `n` rows before. A mean over fewer than
-    `min_periods` rows is null. Windows run per (team, month) with the preceding rows
-    attached (see `inningflow.operators.rolling`), so a busy team spreads over many tasks.
+    `min_periods` rows is null.
+
+    When no team has more than `max_key_rows` rows in a role, each role is one window
+    partitioned by team. Otherwise windows run per (team, month) with the preceding rows
+    attached (see `inningflow.operators.rolling`), so a busy team spreads over many tasks;
+    the roles are then computed independently and joined back on the unique ingest_seq.
     """
-    return _rolling(_rolling(games, "away", n, min_periods, include_current), "home", n, min_periods, include_current)
+    if busiest_key_rows(games, ["away_team", "home_team"]) <= max_key_rows:
+        out = games
+        for role in ("away", "home"):
+            out = plain_rolling_means(out, f"{role}_team", GAME_ORDER, _role_values(role), n, min_periods, include_current)
+        return out
+    month = F.date_trunc("month", F.col("game_date"))
+    out = games
+    for role in ("away", "home"):
+        rows = games.select(*GAME_ORDER, f"{role}_team", f"{role}_1st", "yrfi")
+        means = bucketed_rolling_means(
+            rows, f"{role}_team", GAME_ORDER, _role_values(role), n, min_periods, include_current, month
+        ).select("ingest_seq", *_role_values(role))
+        out = out.join(means, "ingest_seq")
+    return out
 
 
 def training_set(typed: DataFrame, include_current: bool = True) -> DataFrame:
