@@ -127,22 +127,30 @@ def train_baseline_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _day_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return markets.latest_market_total(markets.event_totals_first(spread(read_table(spark, tables_dir, "odds_payloads"))))
+    """Market totals per exact matchup from live odds, staged once so the features, their
+    audit and the value targets all read the same small table."""
+    market = markets.latest_market_total(markets.event_totals_first(spread(read_table(spark, tables_dir, "odds_payloads"))))
+    return store.write_and_reload(market, store.location(spark, tables_dir, "staging", "market_totals"))
 
 
 def pregame_features(typed: DataFrame, market: DataFrame, as_of: dt.date) -> DataFrame:
     return feats.matchup_features(typed, market, as_of)
 
 
-def build_pregame_features(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
-    """Scoring features for every known matchup and the day's market games; writes the features
-    table and the audit of the day's matchups left without a total."""
+def _features(spark: SparkSession, tables_dir: str, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
     market = _day_market(spark, tables_dir)
     all_rows = pregame_features(_typed(spark, tables_dir), market, as_of)
     store.write_table(
         feats.missing_totals(all_rows, market, as_of), store.location(spark, tables_dir, "reports", f"missing_totals-{as_of}")
     )
-    return store.write_and_reload(feats.complete_features(all_rows), store.location(spark, tables_dir, "tables", "features"))
+    written = store.write_and_reload(feats.complete_features(all_rows), store.location(spark, tables_dir, "tables", "features"))
+    return written, market
+
+
+def build_pregame_features(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
+    """Scoring features for every known matchup and the day's market games; writes the features
+    table and the audit of the day's matchups left without a total."""
+    return _features(spark, tables_dir, as_of)[0]
 
 
 def missing_totals_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
@@ -162,10 +170,10 @@ def predict_pregame(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASO
     """Score every matchup's pregame features with the saved classifier (a missing model is an
     error); writes the predictions and the value targets of games the market lists."""
     model = forest.load_model(model_path(spark, tables_dir, "pregame"))
-    feats_df = build_pregame_features(spark, tables_dir, as_of)
+    feats_df, market = _features(spark, tables_dir, as_of)
     preds = store.write_and_reload(score_pregame(model, feats_df), store.location(spark, tables_dir, "tables", "predictions"))
     store.write_table(
-        markets.value_targets(preds, _day_market(spark, tables_dir)),
+        markets.value_targets(preds, market),
         store.location(spark, tables_dir, "tables", "value_targets"),
     )
     return preds.orderBy(F.desc_nulls_last("yrfi_prob"), "game_date", "away_team", "home_team")

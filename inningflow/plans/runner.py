@@ -12,9 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
-
-from inningflow.sources import store
+from inningflow.sources import fs, store
 
 
 class StageRun:
@@ -28,16 +26,10 @@ class StageRun:
 
     def recorded(self, stage: str) -> str | None:
         """Version folder a finished stage produced, or None."""
-        try:
-            rows = self.spark.read.text(self._record_path(stage)).collect()
-        except AnalysisException:
-            return None
-        return rows[0][0] if rows else None
+        return fs.latest_marker(self.spark, self._record_path(stage))
 
     def _record(self, stage: str, version: str) -> None:
-        self.spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(
-            self._record_path(stage)
-        )
+        fs.create_marker(self.spark, os.path.join(self._record_path(stage), fs.unique_name()), version)
 
     def table(self, stage: str, table: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Run a table stage (or reuse its recorded output) and return a scan of its version."""

@@ -2,8 +2,9 @@
 
 Everything lives under the shared folder the cluster names in `spark.checkpoint.dir`, in a
 sub-folder per input table folder, so several datasets never mix. A table is written as a
-new version folder and becomes current only once the write has finished, so a failed job
-leaves the previous version readable.
+new version folder and becomes current only when a commit marker naming it is created
+after the write has finished, so a failed job leaves the previous version readable.
+Nothing is deleted or overwritten: old versions stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
-_POINTER = "_current"
+from inningflow.sources import fs
+
+_COMMITS = "_commits"
 
 
 class MissingWorkDir(RuntimeError):
@@ -42,12 +43,15 @@ def location(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return os.path.join(dataset_root(spark, tables_dir), *parts)
 
 
-def _read_pointer(spark: SparkSession, path: str) -> str | None:
-    try:
-        rows = spark.read.text(os.path.join(path, _POINTER)).collect()
-    except AnalysisException:
-        return None
-    return rows[0][0] if rows else None
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version of the table at `path`, or None."""
+    name = fs.latest_marker(spark, os.path.join(path, _COMMITS))
+    return os.path.join(path, name) if name else None
+
+
+def commit(spark: SparkSession, path: str, version: str) -> None:
+    """Make `version` (a folder under `path`) the current version."""
+    fs.create_marker(spark, os.path.join(path, _COMMITS, fs.unique_name()), os.path.basename(version))
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> str:
@@ -57,25 +61,23 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> str:
     new one is complete.
     """
     spark = df.sparkSession
-    version = os.path.join(path, f"v-{uuid.uuid4().hex}")
+    version = os.path.join(path, f"v-{fs.unique_name()}")
     out = df.coalesce(partitions) if partitions else df
     out.write.mode("error").parquet(version)
-    spark.createDataFrame([(os.path.basename(version),)], "v string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(os.path.join(path, _POINTER))
+    commit(spark, path, version)
     return version
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """Current version of a table written with write_table."""
-    version = _read_pointer(spark, path)
+    version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no table has been written at {path}")
-    return spark.read.parquet(os.path.join(path, version))
+    return spark.read.parquet(version)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return _read_pointer(spark, path) is not None
+    return current_version(spark, path) is not None
 
 
 def write_and_reload(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:

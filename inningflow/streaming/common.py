@@ -1,9 +1,10 @@
 """Shared pieces of the file-stream jobs.
 
 A landed table is read as a stream of the Parquet files that appear in its folder. Each
-job keeps its checkpoint and its output under the dataset's job folder. Outputs written
-from `foreachBatch` are keyed by the micro-batch id, so a batch replayed after a restart
-overwrites its own earlier attempt instead of adding to it.
+job keeps its checkpoint and its output under the dataset's job folder. Output written
+from `foreachBatch` goes to a fresh attempt folder and counts only once a marker named
+after the micro-batch id commits it; a batch replayed after a restart finds its marker and
+is skipped, so nothing is counted twice and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -11,9 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
-
-from inningflow.sources import schemas, store
+from inningflow.sources import fs, schemas, store
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -34,19 +33,33 @@ def checkpoint(spark: SparkSession, tables_dir: str, job: str) -> str:
     return os.path.join(stream_root(spark, tables_dir, job), "checkpoint")
 
 
+def _batch_marker(path: str, batch_id: int) -> str:
+    return os.path.join(path, "_batches", f"{batch_id:020d}")
+
+
 def applied(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """True when this micro-batch was already merged into the state at `path`."""
-    try:
-        spark.read.text(os.path.join(path, "_batches", str(batch_id))).collect()
-        return True
-    except AnalysisException:
-        return False
+    """True when this micro-batch was already committed to the output at `path`."""
+    return fs.exists(spark, _batch_marker(path, batch_id))
 
 
-def mark_applied(spark: SparkSession, path: str, batch_id: int) -> None:
-    spark.createDataFrame([(str(batch_id),)], "b string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(path, "_batches", str(batch_id))
-    )
+def mark_applied(spark: SparkSession, path: str, batch_id: int, content: str = "") -> None:
+    fs.create_marker(spark, _batch_marker(path, batch_id), content)
+
+
+def write_attempt(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write one micro-batch's rows to a new attempt folder under `path`; returns it."""
+    attempt = os.path.join(path, f"batch={batch_id:020d}", fs.unique_name())
+    df.write.mode("error").parquet(attempt)
+    return attempt
+
+
+def read_committed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All committed micro-batch outputs under `path`, one attempt per batch."""
+    folder = os.path.join(path, "_batches")
+    attempts = [fs.read_marker(spark, os.path.join(folder, n)) for n in sorted(fs.list_names(spark, folder))]
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*attempts)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame | None:

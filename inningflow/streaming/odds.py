@@ -20,6 +20,7 @@ from inningflow.streaming.common import (
     read_stream,
     run_available,
     stream_root,
+    write_attempt,
 )
 
 ORDER = ["_src", "_s", "_payload_id", "_event_pos", "ingest_seq"]
@@ -48,7 +49,7 @@ def refresh_odds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     def merge(batch: DataFrame, batch_id: int) -> None:
         if applied(spark, state_path, batch_id):
             return
-        rejected_payloads(batch).write.mode("overwrite").parquet(os.path.join(root, "rejects", f"batch={batch_id}"))
+        write_attempt(rejected_payloads(batch), os.path.join(root, "rejects"), batch_id)
         times = batch.select("payload_id", F.coalesce("snapshot_at", "fetched_at").alias("_s"))
         lines = pick_book_lines(batch, books).join(times, "payload_id")
         candidates = lines.select(

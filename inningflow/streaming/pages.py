@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from inningflow.config import SEASON
 from inningflow.operators.games import type_games, upsert_games
 from inningflow.plans.games import GAME_COLUMNS, latest_pages
-from inningflow.sources import store
+from inningflow.sources import schemas, store
 from inningflow.sources.boxscore_pages import accepted, parse_pages, rejected
 from inningflow.sources.prop_pages import extract_prop_quotes
 from inningflow.sources.tables import read_table
@@ -19,29 +19,35 @@ from inningflow.streaming.common import (
     applied,
     checkpoint,
     mark_applied,
+    read_committed,
     read_state,
     read_stream,
     run_available,
     stream_root,
+    write_attempt,
 )
 
 
 def prop_quotes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse prop pages as they land and append their first-inning quotes to the prop quotes
-    table. Each micro-batch writes its own folder, so a replay after a restart overwrites that
-    folder and no page is counted twice. Returns the whole table."""
+    table. Each micro-batch's quotes are committed under its batch id, so a replay after a
+    restart is skipped and no page is counted twice. Returns the whole table."""
     root = stream_root(spark, tables_dir, "prop_quotes")
     out = os.path.join(root, "quotes")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        extract_prop_quotes(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        if applied(spark, out, batch_id):
+            return
+        attempt = write_attempt(extract_prop_quotes(batch), out, batch_id)
+        mark_applied(spark, out, batch_id, attempt)
 
     run_available(
         read_stream(spark, tables_dir, "prop_pages")
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint(spark, tables_dir, "prop_quotes"))
     )
-    return spark.read.parquet(out).drop("batch")
+    schema = extract_prop_quotes(spark.createDataFrame([], schemas.PROP_PAGES)).schema
+    return read_committed(spark, out, schema)
 
 
 def refresh_boxscores_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +67,7 @@ def refresh_boxscores_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         if applied(spark, state_path, batch_id):
             return
         parsed = parse_pages(batch)
-        rejected(parsed).write.mode("overwrite").parquet(os.path.join(root, "quarantine", f"batch={batch_id}"))
+        write_attempt(rejected(parsed), os.path.join(root, "quarantine"), batch_id)
         newest = latest_pages(accepted(parsed))
         prev = read_state(spark, state_path)
         merged = newest if prev is None else latest_pages(prev.unionByName(newest))
