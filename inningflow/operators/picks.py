@@ -148,3 +148,22 @@ def report_date_range(picks: DataFrame, as_of: dt.date) -> DataFrame:
             F.max(F.when(d == F.lit(tomorrow), d)), F.max(F.when(d == F.lit(as_of), d)), F.max(d)
         ).alias("default_date"),
     )
+
+
+def calibration(scored: DataFrame, prob: str, label: str, buckets: int = 10) -> DataFrame:
+    """Reliability table: per probability bucket, rows, mean predicted probability, observed
+    rate of the label and the Brier score. A partial aggregation; one row per bucket present."""
+    p, y = F.col(prob), F.col(label)
+    rows = scored.filter(p.isNotNull() & ~F.isnan(p) & y.isNotNull())
+    bucket = F.least(F.floor(p * buckets), F.lit(buckets - 1)).cast("int")
+    return (
+        rows.groupBy(bucket.alias("bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(p).alias("mean_prob"),
+            F.avg(y.cast("double")).alias("actual_rate"),
+            F.avg((p - y) * (p - y)).alias("brier"),
+        )
+        .withColumn("prob_low", F.col("bucket") / F.lit(float(buckets)))
+        .select("bucket", "prob_low", "n", "mean_prob", "actual_rate", "brier")
+    )

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningflow.config import SEASON
+from inningflow.functions.odds import implied_probability
 from inningflow.operators import markets, picks
+from inningflow.operators.odds_lines import last_per_key
 from inningflow.operators.metrics import classification_report, roc_auc
 from inningflow.operators.quantiles import quantile_tiers
 from inningflow.sources import store
@@ -152,3 +154,27 @@ def value_bets_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily value-bet comparison for every date with prop quotes."""
     props = markets.prop_quotes_from_feed(spread(read_table(spark, tables_dir, "odds_payloads")))
     return markets.value_bets(read_table(spark, tables_dir, "yrfi_picks"), props, None)
+
+
+def picks_calibration(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
+    """Reliability of stored predictions: per tenth of predicted probability, graded rows,
+    mean prediction, observed first-inning run rate and Brier score."""
+    return picks.calibration(_evaluable(spark, tables_dir, as_of), "yrfi_prob", "label")
+
+
+def market_calibration(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
+    """Reliability of the first-inning prop market: the day-of quote per game (latest fetch, as
+    in the value-bet comparison), its implied yes probability (margin kept) against the
+    stored outcome of past games, per tenth of implied probability."""
+    props = markets.prop_quotes_from_feed(spread(read_table(spark, tables_dir, "odds_payloads")))
+    quotes = props.filter(F.col("fetched_date") == F.col("game_date"))
+    latest = last_per_key(
+        quotes.select(*picks.MATCHUP, "fetched_at", "payload_id", "event_pos", "yrfi_odds"),
+        picks.MATCHUP,
+        ["fetched_at", "payload_id", "event_pos"],
+    )
+    labels = picks.latest_labels(read_table(spark, tables_dir, "boxscores"))
+    scored = latest.join(labels, picks.MATCHUP).filter(F.col("game_date") < F.lit(as_of)).select(
+        implied_probability("yrfi_odds").alias("implied"), "label"
+    )
+    return picks.calibration(scored, "implied", "label")

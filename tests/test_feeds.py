@@ -193,3 +193,26 @@ def test_every_page_once(spark, sf001):
     n = games.extract_boxscores(spark, sf001).count() + games.boxscore_rejects(spark, sf001).count()
     assert n == n_pages
     assert Counter(r.page_id for r in games.extract_boxscores(spark, sf001).select("page_id").collect()).most_common(1)[0][1] == 1
+
+
+def test_market_calibration(spark, tables):
+    latest = {}
+    for pid, ei, fetched_at, fdate, start, gdate, away, home, yes, no in FO.props(FO.load(tables, "odds_payloads")):
+        if fdate != gdate:
+            continue
+        k = (gdate, away, home)
+        if k not in latest or (fetched_at, pid, ei) > latest[k][0]:
+            latest[k] = ((fetched_at, pid, ei), yes)
+    labels = {}
+    for r in FO.load(tables, "boxscores"):
+        k = (r["game_date"], r["away_team"].strip(), r["home_team"].strip())
+        if k not in labels or r["ingest_seq"] > labels[k][0]:
+            labels[k] = (r["ingest_seq"], r["yrfi"])
+    groups = {}
+    for k, (_, o) in latest.items():
+        if k in labels and labels[k][1] is not None and k[0] < AS_OF:
+            p, y = FO.implied(o), labels[k][1]
+            groups.setdefault(min(int(p * 10), 9), []).append((p, y))
+    exp = [(b, b / 10, len(v), sum(p for p, _ in v) / len(v), sum(y for _, y in v) / len(v),
+            sum((p - y) ** 2 for p, y in v) / len(v)) for b, v in groups.items()]
+    check(reports.market_calibration(spark, tables), ["bucket", "prob_low", "n", "mean_prob", "actual_rate", "brier"], exp)
