@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from inningflow.sources import fs, schemas, store
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table `name` as they land in `tables_dir`."""
+def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the Parquet files of table `name` as they land in `tables_dir`.
+
+    A micro-batch takes up to `files_per_batch` new files, so a scheduled run over a day's
+    landings merges them in a few batches rather than one per file.
+    """
     return (
         spark.readStream.schema(schemas.TABLES[name])
         .option("pathGlobFilter", f"{name}.parquet")
