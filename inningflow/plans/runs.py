@@ -23,7 +23,6 @@ from inningflow.plans import models as M
 from inningflow.plans.games import refreshed_games, training_rows
 from inningflow.plans.odds import refreshed_odds
 from inningflow.plans.runner import StageRun
-from inningflow.sources import store
 from inningflow.sources.tables import read_table, spread
 
 
