@@ -13,20 +13,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from inningflow.sources import fs, schemas, store
+from inningflow.sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files of table `name` as they land in `tables_dir`.
 
-    A micro-batch takes up to `files_per_batch` new files, so a scheduled run over a day's
-    landings merges them in a few batches rather than one per file.
+    A table is either a folder `<name>.parquet/` of files (the usual landing layout) or a
+    single file `<name>.parquet` in `tables_dir`. A micro-batch takes up to
+    `files_per_batch` new files, so a scheduled run over a day's landings merges them in a
+    few batches rather than one per file.
     """
-    return (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
-    )
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    folder = table_path(tables_dir, name)
+    if fs.is_dir(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_root(spark: SparkSession, tables_dir: str, job: str) -> str:

@@ -232,3 +232,19 @@ def test_odds_with_scores_keeps_every_line_once(spark, sf001):
     out = odds.odds_with_scores(spark, sf001)
     seqs = Counter(r.ingest_seq for r in out.select("ingest_seq").collect())
     assert len(seqs) == len(FO.load(sf001, "odds_lines")) and max(seqs.values()) == 1
+
+
+def test_streams_read_folder_tables(spark, sf001, tmp_path):
+    # The same landed prop pages stored as a folder of two files, the usual landing layout.
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "tables"
+    (folder / "prop_pages.parquet").mkdir(parents=True)
+    table = pq.read_table(f"{sf001}/prop_pages.parquet")
+    even = pc.equal(pc.bit_wise_and(table["page_id"], 1), 0)
+    pq.write_table(table.filter(even), folder / "prop_pages.parquet" / "part-0.parquet")
+    pq.write_table(table.filter(pc.invert(even)), folder / "prop_pages.parquet" / "part-1.parquet")
+    got = stream_pages.prop_quotes_stream(spark, str(folder))
+    exp = odds.extract_prop_quotes(spark, sf001)
+    assert norm_rows([tuple(r) for r in got.select(*exp.columns).collect()]) == norm_rows([tuple(r) for r in exp.collect()])
