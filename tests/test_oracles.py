@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it must return exactly the SQL's rows (DuckDB over
+"""Every job that has expected-result SQL beside it must return exactly the SQL's rows (DuckDB over
 the same tables), on the regular test tables and on the copy with odd rows."""
 
 from __future__ import annotations
