@@ -146,7 +146,7 @@ def _live_decimal_events(payloads: DataFrame) -> DataFrame:
 
 def _first_totals_point(book: Column) -> Column:
     market = _first(F.filter(F.coalesce(book["markets"], F.array()), lambda m: m["key"] == TOTALS))
-    return _first(market["outcomes"])["point"]
+    return _first(market["outcomes"])["point"].try_cast("double")
 
 
 def event_totals_first(payloads: DataFrame) -> DataFrame:

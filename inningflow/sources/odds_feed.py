@@ -76,8 +76,8 @@ def event_quotes(event: Column) -> Column:
                             m["key"].alias("market_key"),
                             oi.alias("outcome_pos"),
                             o["name"].alias("outcome_name"),
-                            o["price"].alias("price"),
-                            o["point"].alias("point"),
+                            o["price"].try_cast("double").alias("price"),
+                            o["point"].try_cast("double").alias("point"),
                         ),
                     ),
                 )
@@ -127,6 +127,6 @@ def flatten_odds_quotes(payloads: DataFrame) -> DataFrame:
         "market_key",
         "outcome_pos",
         F.col("outcome.name").alias("outcome_name"),
-        F.col("outcome.price").alias("price"),
-        F.col("outcome.point").alias("point"),
+        F.col("outcome.price").try_cast("double").alias("price"),
+        F.col("outcome.point").try_cast("double").alias("point"),
     )

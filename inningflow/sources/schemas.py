@@ -84,7 +84,9 @@ TABLES: dict[str, T.StructType] = {
 }
 
 # Odds API response body: an array of events, or {"timestamp":..., "data": [events]}.
-OUTCOME = _schema(("name", _S), ("price", _D), ("point", _D))
+# Prices and points are read as text and cast afterwards, so a value of an unexpected type
+# nulls that value instead of marking a well-formed response as corrupt.
+OUTCOME = _schema(("name", _S), ("price", _S), ("point", _S))
 MARKET = _schema(("key", _S), ("last_update", _S), ("outcomes", T.ArrayType(OUTCOME)))
 BOOK = _schema(("key", _S), ("title", _S), ("last_update", _S), ("markets", T.ArrayType(MARKET)))
 EVENT = _schema(
