@@ -178,3 +178,39 @@ def market_calibration(spark: SparkSession, tables_dir: str, as_of: dt.date = SE
         implied_probability("yrfi_odds").alias("implied"), "label"
     )
     return picks.calibration(scored, "implied", "label")
+
+
+def model_vs_market_by_month(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
+    """Is the model better than the market? Per month, on past games that have a stored
+    prediction, a day-of prop quote (latest fetch per matchup) and a stored outcome: the
+    Brier score of the prediction, of the quote's implied yes probability, and of that
+    probability with the bookmaker's margin removed (yes / (yes + no))."""
+    props = markets.prop_quotes_from_feed(spread(read_table(spark, tables_dir, "odds_payloads")))
+    quotes = last_per_key(
+        props.filter(F.col("fetched_date") == F.col("game_date")).select(
+            *picks.MATCHUP, "fetched_at", "payload_id", "event_pos", "yrfi_odds", "nrfi_odds"
+        ),
+        picks.MATCHUP,
+        ["fetched_at", "payload_id", "event_pos"],
+    )
+    preds = read_table(spark, tables_dir, "yrfi_picks").select(*picks.MATCHUP, "yrfi_prob").distinct()
+    labels = picks.latest_labels(read_table(spark, tables_dir, "boxscores"))
+    rows = (
+        preds.join(quotes, picks.MATCHUP)
+        .join(labels, picks.MATCHUP)
+        .filter((F.col("game_date") < F.lit(as_of)) & F.col("label").isNotNull() & F.col("yrfi_prob").isNotNull())
+    )
+    yes, no = implied_probability("yrfi_odds"), implied_probability("nrfi_odds")
+    y = F.col("label").cast("double")
+    scored = rows.select(
+        F.trunc("game_date", "month").alias("month"),
+        ((F.col("yrfi_prob") - y) ** 2).alias("model_se"),
+        ((yes - y) ** 2).alias("market_se"),
+        ((F.try_divide(yes, yes + no) - y) ** 2).alias("fair_se"),
+    )
+    return scored.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("model_se").alias("model_brier"),
+        F.avg("market_se").alias("market_brier"),
+        F.avg("fair_se").alias("market_fair_brier"),
+    )

@@ -216,3 +216,29 @@ def test_market_calibration(spark, tables):
     exp = [(b, b / 10, len(v), sum(p for p, _ in v) / len(v), sum(y for _, y in v) / len(v),
             sum((p - y) ** 2 for p, y in v) / len(v)) for b, v in groups.items()]
     check(reports.market_calibration(spark, tables), ["bucket", "prob_low", "n", "mean_prob", "actual_rate", "brier"], exp)
+
+
+def test_model_vs_market_by_month(spark, tables):
+    latest = {}
+    for pid, ei, fetched_at, fdate, start, gdate, away, home, yes, no in FO.props(FO.load(tables, "odds_payloads")):
+        if fdate != gdate:
+            continue
+        k = (gdate, away, home)
+        if k not in latest or (fetched_at, pid, ei) > latest[k][0]:
+            latest[k] = ((fetched_at, pid, ei), yes, no)
+    labels = {}
+    for r in FO.load(tables, "boxscores"):
+        k = (r["game_date"], r["away_team"].strip(), r["home_team"].strip())
+        if k not in labels or r["ingest_seq"] > labels[k][0]:
+            labels[k] = (r["ingest_seq"], r["yrfi"])
+    months = {}
+    for gdate, away, home, prob in {(p["game_date"], p["away_team"], p["home_team"], p["yrfi_prob"]) for p in FO.load(tables, "yrfi_picks")}:
+        k = (gdate, away, home)
+        if k not in latest or k not in labels or labels[k][1] is None or prob is None or gdate >= AS_OF:
+            continue
+        y = labels[k][1]
+        q, n = FO.implied(latest[k][1]), FO.implied(latest[k][2])
+        months.setdefault(gdate.replace(day=1), []).append(((prob - y) ** 2, (q - y) ** 2, (q / (q + n) - y) ** 2))
+    exp = [(m, len(v), sum(a for a, _, _ in v) / len(v), sum(b for _, b, _ in v) / len(v), sum(c for _, _, c in v) / len(v))
+           for m, v in months.items()]
+    check(reports.model_vs_market_by_month(spark, tables), ["month", "n", "model_brier", "market_brier", "market_fair_brier"], exp)
