@@ -26,7 +26,7 @@ from inningflow.streaming.common import (
 ORDER = ["_src", "_s", "_payload_id", "_event_pos", "ingest_seq"]
 
 
-def refresh_odds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_odds_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Keep the odds table current as responses land: per exact matchup the newest line wins.
 
     Stored lines come first (in ingest_seq order), then every preferred-book line of every
@@ -66,7 +66,7 @@ def refresh_odds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         mark_applied(spark, state_path, batch_id)
 
     run_available(
-        read_stream(spark, tables_dir, "odds_payloads")
+        read_stream(spark, tables_dir, "odds_payloads", files_per_batch)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint(spark, tables_dir, "refresh_odds"))
     )

@@ -28,7 +28,7 @@ from inningflow.streaming.common import (
 )
 
 
-def prop_quotes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prop_quotes_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Parse prop pages as they land and append their first-inning quotes to the prop quotes
     table. Each micro-batch's quotes are committed under its batch id, so a replay after a
     restart is skipped and no page is counted twice. Returns the whole table."""
@@ -42,7 +42,7 @@ def prop_quotes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         mark_applied(spark, out, batch_id, attempt)
 
     run_available(
-        read_stream(spark, tables_dir, "prop_pages")
+        read_stream(spark, tables_dir, "prop_pages", files_per_batch)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint(spark, tables_dir, "prop_quotes"))
     )
@@ -50,7 +50,7 @@ def prop_quotes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_committed(spark, out, schema)
 
 
-def refresh_boxscores_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_boxscores_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Keep the game table current from box score pages as they land, corrections of any age
     included.
 
@@ -88,7 +88,7 @@ def refresh_boxscores_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         mark_applied(spark, state_path, batch_id)
 
     run_available(
-        read_stream(spark, tables_dir, "boxscore_pages")
+        read_stream(spark, tables_dir, "boxscore_pages", files_per_batch)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint(spark, tables_dir, "refresh_boxscores"))
     )
@@ -100,7 +100,9 @@ def refresh_boxscores_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 LIVE_COLUMNS = ["fetched_at", "page_id", "away_team", "home_team", "away_score", "home_score", "away_1st", "home_1st"]
 
 
-def live_scoreboard_stream(spark: SparkSession, tables_dir: str, day: dt.date = SEASON.as_of) -> DataFrame:
+def live_scoreboard_stream(
+    spark: SparkSession, tables_dir: str, day: dt.date = SEASON.as_of, files_per_batch: int = 1000
+) -> DataFrame:
     """Follow one live day: the state of each game from its newest box score page.
 
     A stateful streaming aggregation keeps the newest page per game (by fetch time, then page
@@ -109,7 +111,7 @@ def live_scoreboard_stream(spark: SparkSession, tables_dir: str, day: dt.date =
     """
     root = stream_root(spark, tables_dir, f"live-{day}")
     table = os.path.join(root, "games")
-    pages = read_stream(spark, tables_dir, "boxscore_pages").filter(F.col("requested_date") == F.lit(day))
+    pages = read_stream(spark, tables_dir, "boxscore_pages", files_per_batch).filter(F.col("requested_date") == F.lit(day))
     parsed = accepted(parse_pages(pages))
     latest = parsed.groupBy("game_id").agg(F.max(F.struct(*LIVE_COLUMNS)).alias("p")).select("game_id", "p.*")
 

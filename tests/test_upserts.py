@@ -248,3 +248,55 @@ def test_streams_read_folder_tables(spark, sf001, tmp_path):
     got = stream_pages.prop_quotes_stream(spark, str(folder))
     exp = odds.extract_prop_quotes(spark, sf001)
     assert norm_rows([tuple(r) for r in got.select(*exp.columns).collect()]) == norm_rows([tuple(r) for r in exp.collect()])
+
+
+def _split_copy(src: str, dst, split: dict[str, int]) -> str:
+    """Copy the tables into `dst`; each table named in `split` becomes a folder of that many
+    files (rows dealt by their first column modulo the count)."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    dst.mkdir(parents=True, exist_ok=True)
+    for name in ["boxscore_pages", "boxscores", "odds_payloads", "odds_lines", "bookmakers", "prop_pages", "scoreboard_payloads", "yrfi_picks"]:
+        table = pq.read_table(f"{src}/{name}.parquet")
+        if name not in split:
+            pq.write_table(table, dst / f"{name}.parquet")
+            continue
+        (dst / f"{name}.parquet").mkdir()
+        key = table.column(0).to_numpy()
+        for i in range(split[name]):
+            pq.write_table(table.filter(pa.array(key % split[name] == i)), dst / f"{name}.parquet" / f"part-{i}.parquet")
+    return str(dst)
+
+
+def test_refresh_streams_over_several_batches(spark, sf001, tmp_path):
+    # The same landed rows, arriving as three files each read as its own micro-batch.
+    tables = _split_copy(sf001, tmp_path / "tables", {"boxscore_pages": 3, "odds_payloads": 3})
+    pages = latest_pages(tables)
+    batch = [
+        dict(game_id=gid, game_date=p["requested_date"], **{k: p[k] for k in ["away_team", "home_team", "away_record", "home_record", "away_score", "home_score", "away_1st", "home_1st"]})
+        for gid, p in pages.items()
+    ]
+    _, rows = upsert(typed(tables), batch)
+    got = norm_rows([tuple(r) for r in stream_pages.refresh_boxscores_stream(spark, tables, files_per_batch=1).select(*COLS).collect()])
+    assert got == norm_rows([tuple(r[c] for c in COLS) for r in rows])
+
+    live = latest_pages(tables, AS_OF)
+    exp = [(g, p["fetched_at"], p["away_1st"], p["home_1st"]) for g, p in live.items()]
+    out = stream_pages.live_scoreboard_stream(spark, tables, files_per_batch=1)
+    assert norm_rows([tuple(r) for r in out.select("game_id", "fetched_at", "away_1st", "home_1st").collect()]) == norm_rows(exp)
+
+    payloads = FO.load(tables, "odds_payloads")
+    by_id = {p["payload_id"]: p for p in payloads}
+    lines = [_line_dict(l) for l in FO.book_lines(payloads, FO.load(tables, "bookmakers"))]
+
+    def when(l):
+        p = by_id[l["payload_id"]]
+        return (p["snapshot_at"] or p["fetched_at"], l["payload_id"], l["event_pos"])
+
+    last = {}
+    for r in _existing_odds(tables) + sorted(lines, key=when):
+        last[(r["game_date"], r["home_team"], r["away_team"])] = r
+    out = stream_odds.refresh_odds_stream(spark, tables, files_per_batch=1)
+    got = norm_rows([tuple(r) for r in out.select(*ODDS_COLS).collect()])
+    assert got == norm_rows([tuple(r[c] for c in ODDS_COLS) for r in last.values()])
