@@ -12,14 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inningflow.functions.dates import iso_to_utc
-from inningflow.sources.schemas import CORRUPT, ODDS_BODY
+from inningflow.sources.schemas import CORRUPT, ODDS_BODY, ODDS_BODY_TEXT
 
 
 def parsed_body(body: Column | str = "body") -> Column:
-    """The typed body of an odds response, with `_corrupt_record` set when it does not parse."""
+    """The typed body of an odds response, with `_corrupt_record` set when it does not parse.
+
+    Bodies are read with DOUBLE prices and points. Only a body that comes back flagged is read
+    again with text prices, cast value by value: a well-formed body with one odd value keeps
+    its rows (that value is null), while malformed JSON stays flagged.
+    """
     b = F.col(body) if isinstance(body, str) else body
     wrapped = F.when(F.ltrim(b).startswith("["), F.concat(F.lit('{"data":'), b, F.lit("}"))).otherwise(b)
-    return F.from_json(wrapped, ODDS_BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    fast = F.from_json(wrapped, ODDS_BODY, options)
+    slow = F.from_json(wrapped, ODDS_BODY_TEXT, options).try_cast(ODDS_BODY)
+    return F.when(fast.isNotNull() & fast[CORRUPT].isNull(), fast).otherwise(slow)
 
 
 def with_events(payloads: DataFrame) -> DataFrame:
@@ -76,8 +84,8 @@ def event_quotes(event: Column) -> Column:
                             m["key"].alias("market_key"),
                             oi.alias("outcome_pos"),
                             o["name"].alias("outcome_name"),
-                            o["price"].try_cast("double").alias("price"),
-                            o["point"].try_cast("double").alias("point"),
+                            o["price"].alias("price"),
+                            o["point"].alias("point"),
                         ),
                     ),
                 )
@@ -127,6 +135,6 @@ def flatten_odds_quotes(payloads: DataFrame) -> DataFrame:
         "market_key",
         "outcome_pos",
         F.col("outcome.name").alias("outcome_name"),
-        F.col("outcome.price").try_cast("double").alias("price"),
-        F.col("outcome.point").try_cast("double").alias("point"),
+        F.col("outcome.price").alias("price"),
+        F.col("outcome.point").alias("point"),
     )

@@ -84,21 +84,28 @@ TABLES: dict[str, T.StructType] = {
 }
 
 # Odds API response body: an array of events, or {"timestamp":..., "data": [events]}.
-# Prices and points are read as text and cast afterwards, so a value of an unexpected type
-# nulls that value instead of marking a well-formed response as corrupt.
-OUTCOME = _schema(("name", _S), ("price", _S), ("point", _S))
-MARKET = _schema(("key", _S), ("last_update", _S), ("outcomes", T.ArrayType(OUTCOME)))
-BOOK = _schema(("key", _S), ("title", _S), ("last_update", _S), ("markets", T.ArrayType(MARKET)))
-EVENT = _schema(
-    ("id", _S),
-    ("sport_key", _S),
-    ("commence_time", _S),
-    ("home_team", _S),
-    ("away_team", _S),
-    ("bookmakers", T.ArrayType(BOOK)),
-)
+# ODDS_BODY reads prices and points as DOUBLE; ODDS_BODY_TEXT reads them as text, for the
+# rare well-formed body where a value of another type would otherwise flag the whole body.
+
+
+def _odds_body(number: T.DataType) -> T.StructType:
+    outcome = _schema(("name", _S), ("price", number), ("point", number))
+    market = _schema(("key", _S), ("last_update", _S), ("outcomes", T.ArrayType(outcome)))
+    book = _schema(("key", _S), ("title", _S), ("last_update", _S), ("markets", T.ArrayType(market)))
+    event = _schema(
+        ("id", _S),
+        ("sport_key", _S),
+        ("commence_time", _S),
+        ("home_team", _S),
+        ("away_team", _S),
+        ("bookmakers", T.ArrayType(book)),
+    )
+    return _schema(("timestamp", _S), ("data", T.ArrayType(event)), (CORRUPT, _S))
+
+
 CORRUPT = "_corrupt_record"
-ODDS_BODY = _schema(("timestamp", _S), ("data", T.ArrayType(EVENT)), (CORRUPT, _S))
+ODDS_BODY = _odds_body(_D)
+ODDS_BODY_TEXT = _odds_body(_S)
 
 # Scoreboard body: only the event ids are read.
 SCOREBOARD_BODY = _schema(("events", T.ArrayType(_schema(("id", _S)))), (CORRUPT, _S))
