@@ -39,7 +39,8 @@ def shared_lines(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
     """Rows (doc_id, body, drop): positions of the lines to drop, per id and text hash.
 
     Keys are first reduced to one row per document, then counted per key, so a line that is in
-    every document is counted from partial sums.
+    every document is counted from partial sums. The shared keys are written before the join, so
+    that Spark can split a line that very many documents hold over several tasks.
     """
     lines = (
         docs.select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(line_hashes(F.col("text"), min_chars)).alias("pos", "key"))
@@ -48,7 +49,7 @@ def shared_lines(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
     holders = lines.groupBy("key", "doc_id").agg(F.lit(1).alias("one"))
     shared = (
         holders.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents).select("key", "keeper")
+        .where(F.col("documents") >= min_documents).select("key", "keeper").checkpoint()
     )
     return (
         lines.join(shared, "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
