@@ -42,6 +42,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0, F.lit(False))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as bytes, all lowest bytes first: most counts are small, so the rest compresses away."""
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_py(), np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 class Block:
     """The words and word pairs of some documents, numbered from 0."""
 
@@ -89,7 +98,7 @@ def _pack(pieces: int):
         for p in range(pieces):
             w = block.word_order[block.word_cuts[p] : block.word_cuts[p + 1]]
             q = block.pair_order[block.pair_cuts[p] : block.pair_cuts[p + 1]]
-            rows.append((p, n, block.words[w].tobytes(), words[w].tobytes(), block.pairs[q].tobytes(), pairs[q].tobytes()))
+            rows.append((p, n, block.words[w].tobytes(), _packed(words[w]), block.pairs[q].tobytes(), _packed(pairs[q])))
         names = ["piece", "block", "words", "word_counts", "pairs", "pair_counts"]
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
@@ -100,12 +109,12 @@ def _pack(pieces: int):
 def _summed(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, list[bytes]]:
     """Totals per distinct key, and for each row the totals of its keys."""
     parts = [np.frombuffer(k.as_py(), np.uint64) for k in keys]
-    own = np.concatenate([np.frombuffer(c.as_py(), np.int64) for c in counts])
+    own = np.concatenate([_unpacked(c) for c in counts])
     _, at = np.unique(np.concatenate(parts), return_inverse=True)
     total = np.zeros(int(at.max()) + 1 if len(at) else 0, np.int64)
     np.add.at(total, at, own)
     ends = np.cumsum([len(p) for p in parts])
-    return total, [total[at[end - len(p) : end]].tobytes() for p, end in zip(parts, ends)]
+    return total, [_packed(total[at[end - len(p) : end]]) for p, end in zip(parts, ends)]
 
 
 def _answer(packed: pa.Table) -> pa.Table:
@@ -152,8 +161,8 @@ def _score(pieces: int, pair_share: float):
         block = Block(docs["text"], pieces)
         words, pairs = np.zeros(block.n_words, np.int64), np.zeros(len(block.pairs), np.int64)
         for p, w, q in zip(replies["piece"].to_pylist(), replies["word_counts"], replies["pair_counts"]):
-            words[block.word_order[block.word_cuts[p] : block.word_cuts[p + 1]]] = np.frombuffer(w.as_py(), np.int64)
-            pairs[block.pair_order[block.pair_cuts[p] : block.pair_cuts[p + 1]]] = np.frombuffer(q.as_py(), np.int64)
+            words[block.word_order[block.word_cuts[p] : block.word_cuts[p + 1]]] = _unpacked(w)
+            pairs[block.pair_order[block.pair_cuts[p] : block.pair_cuts[p + 1]]] = _unpacked(q)
         n_tokens, n_kinds, n_once = (sum(replies[c].to_pylist()) for c in ("n_tokens", "n_kinds", "n_once"))
         model = Automaton(block, words, pairs, n_tokens, n_kinds, n_once, pair_share)
         plain = np.log10((words + 0.1) / (n_tokens + 0.1 * (n_kinds + 1)))
@@ -178,7 +187,7 @@ _SCORED = {
 }
 
 
-def score_texts(docs: DataFrame, pair_share: float = PAIR_SHARE, block_bytes: int = 4 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, pair_share: float = PAIR_SHARE, block_bytes: int = 2 << 20) -> DataFrame:
     """One row per row of `docs`: the log10 probability of its text and what it rests on.
 
     Hash ranges are as many as the session's shuffle partitions, blocks as many as the table
