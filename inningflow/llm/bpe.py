@@ -15,10 +15,10 @@ from __future__ import annotations
 import base64
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,79 +26,89 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_WORD = 256
-_CACHE_BYTES = 48 << 20
-
-
-class RankQueue:
-    """Positions ordered by merge rank, then by place in the text."""
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.words: dict[int, int] = {}
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            high = rank // _WORD
-            self.words[high] = self.words.get(high, 0) | 1 << rank % _WORD
-            self.top |= 1 << high
-        else:
-            heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
-        """The leftmost position of the lowest rank. The queue must not be empty."""
-        high = (self.top & -self.top).bit_length() - 1
-        word = self.words[high]
-        rank = high * _WORD + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            word &= word - 1
-            self.words[high] = word
-            if not word:
-                self.top &= self.top - 1
-        return rank, position
+_CACHE_BYTES = 96 << 20
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token."""
+    """Token ids of one pre-token.
+
+    `buckets` holds the positions per rank: one number, or a heap where there are more. `words`
+    has a bit for each non-empty bucket among 256 ranks and `top` a bit for each non-empty word.
+    Pushes are written out in both places, since most pre-tokens are short and calls would dominate.
+    """
     if piece in ranks:
         return [ranks[piece]]
     n = len(piece)
-    after = list(range(1, n + 2))  # start of the next part; a part is piece[i:after[i]]
-    before = list(range(-1, n))
-    pair = [-1] * (n + 1)  # rank of a part joined with the next one, -1 for none
-    queue = RankQueue()
     get = ranks.get
-    for i in range(n - 1):
-        rank = get(piece[i : i + 2])
-        if rank is not None:
-            pair[i] = rank
-            queue.push(rank, i)
-    while queue.top:
-        rank, i = queue.pop()
+    after = list(range(1, n + 2))  # a part is piece[i:after[i]]
+    before = list(range(-1, n))
+    pair = [get(piece[i : i + 2], -1) for i in range(n - 1)]  # rank of a part joined with the next one, -1 for none
+    pair += (-1, -1)
+    buckets: dict[int, int | list[int]] = {}
+    words: dict[int, int] = {}
+    top = 0
+    for i, rank in enumerate(pair):
+        if rank >= 0:
+            if rank not in buckets:
+                buckets[rank] = i
+                high = rank >> 8
+                words[high] = words.get(high, 0) | 1 << (rank & 255)
+                top |= 1 << high
+            elif isinstance(bucket := buckets[rank], list):
+                bucket.append(i)  # positions come in order, so this stays a heap
+            else:
+                buckets[rank] = [bucket, i]
+    while top:
+        high = (top & -top).bit_length() - 1
+        word = words[high]
+        rank = (high << 8) + (word & -word).bit_length() - 1
+        bucket = buckets[rank]
+        if isinstance(bucket, list) and len(bucket) > 1:
+            i = heappop(bucket)
+        else:
+            i = bucket[0] if isinstance(bucket, list) else bucket
+            del buckets[rank]
+            words[high] = word = word & (word - 1)
+            if not word:
+                top &= top - 1
         if pair[i] != rank:
-            continue  # stale: this part was merged or has another neighbour by now
+            continue  # stale: the part was merged or has another neighbour by now
         gone = after[i]
         after[i] = end = after[gone]
         before[end] = i
-        pair[gone] = -1
-        for at in (before[i], i):
-            if at < 0:
+        pair[gone] = pair[i] = -1
+        left = before[i]
+        if end < n and (rank := get(piece[i : after[end]])) is not None:
+            pair[i] = rank
+            if rank not in buckets:
+                buckets[rank] = i
+                high = rank >> 8
+                words[high] = words.get(high, 0) | 1 << (rank & 255)
+                top |= 1 << high
+            elif isinstance(bucket := buckets[rank], list):
+                heappush(bucket, i)
+            else:
+                buckets[rank] = [bucket, i] if bucket < i else [i, bucket]
+        if left >= 0:
+            rank = get(piece[left:end])
+            if rank is None:
+                pair[left] = -1
                 continue
-            end = after[after[at]] if after[at] < n else 0
-            rank = get(piece[at:end]) if end else None
-            pair[at] = -1 if rank is None else rank
-            if rank is not None:
-                queue.push(rank, at)
+            pair[left] = rank
+            if rank not in buckets:
+                buckets[rank] = left
+                high = rank >> 8
+                words[high] = words.get(high, 0) | 1 << (rank & 255)
+                top |= 1 << high
+            elif isinstance(bucket := buckets[rank], list):
+                heappush(bucket, left)
+            else:
+                buckets[rank] = [bucket, left] if bucket < left else [left, bucket]
     ids, i = [], 0
     while i < n:
-        ids.append(ranks[piece[i : after[i]]])
-        i = after[i]
+        end = after[i]
+        ids.append(ranks[piece[i:end]])
+        i = end
     return ids
 
 
@@ -113,29 +123,32 @@ class Vocabulary:
             self.tokens[rank] = token
         compiled = regex.compile(pattern)
         self.split, self.finditer = compiled.findall, compiled.finditer
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
         self._held = 0
 
-    def encode_piece(self, piece: str) -> list[int]:
-        ids = self._known.get(piece)
-        if ids is None:
-            ids = merge(piece.encode(), self.ranks)
-            size = 200 + 5 * len(piece) + 8 * len(ids)
+    def _encode_piece(self, piece: str) -> bytes:
+        found = self._known.get(piece)
+        if found is None:
+            found = np.array(merge(piece.encode(), self.ranks), np.int32).tobytes()
+            size = 200 + 2 * len(piece) + len(found)
             if size > _CACHE_BYTES // 64:
-                return ids
+                return found
             if self._held + size > _CACHE_BYTES:
                 self._known.clear()
                 self._held = 0
             self._held += size
-            self._known[piece] = ids
-        return ids
+            self._known[piece] = found
+        return found
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each pre-token, as 4 bytes each."""
+        found = list(map(self._known.get, pieces))
+        if None in found:
+            return [self._encode_piece(p) if ids is None else ids for p, ids in zip(pieces, found)]
+        return found
 
     def encode(self, text: str) -> np.ndarray:
-        pieces = self.split(text)
-        known = list(map(self._known.get, pieces))
-        if None in known:
-            known = [ids if ids is not None else self.encode_piece(p) for p, ids in zip(pieces, known)]
-        return np.fromiter(chain.from_iterable(known), np.int32)
+        return np.frombuffer(b"".join(self.encode_pieces(self.split(text))), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -166,6 +179,8 @@ def decode(ids: Column, rank_file: str) -> Column:
     @F.arrow_udf("binary")
     def run(rows: pa.Array) -> pa.Array:
         known = vocabulary(rank_file)
-        return pa.array([known.decode(r.as_py() or []) for r in rows], pa.binary())
+        flat, lengths = rows.flatten().to_numpy(), pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        ends = np.cumsum(lengths)
+        return pa.array([known.decode(flat[end - n : end].tolist()) for end, n in zip(ends, lengths)], pa.binary())
 
     return run(ids)

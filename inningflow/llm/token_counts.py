@@ -37,7 +37,7 @@ class TokenTree:
     def of(cls, text: str, known: Vocabulary) -> TokenTree:
         pieces = known.split(text)
         ends = np.cumsum([0, *map(len, pieces)])
-        counts = np.fromiter((len(known.encode_piece(p)) for p in pieces), np.int64, len(pieces))
+        counts = np.fromiter(map(len, known.encode_pieces(pieces)), np.int64, len(pieces)) // 4
         cuts = np.arange(0, len(pieces), LEAF_PIECES)
         leaves = np.add.reduceat(counts, cuts) if len(cuts) else counts
         width = 1 << max(len(leaves) - 1, 0).bit_length()
@@ -76,7 +76,7 @@ class TokenTree:
             shift += len(edits[i][2]) - (edits[i][1] - edits[i][0])
             i += 1
             for match in known.finditer(edited, begin):
-                tokens += len(known.encode_piece(match.group()))
+                tokens += len(known.encode_pieces([match.group()])[0]) // 4
                 position = match.end()
                 while i < len(edits) and edits[i][0] - LOOK_AHEAD < position - shift:
                     done = edits[i][1]
