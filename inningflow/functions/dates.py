@@ -26,8 +26,11 @@ def utc_date(utc_ntz: Column | str) -> Column:
 
 
 def iso_to_utc(text: Column | str) -> Column:
-    """ISO-8601 text such as '2026-04-20T01:38:00Z' as a UTC wall-clock TIMESTAMP_NTZ; bad text is null."""
-    instant = _c(text).try_cast("timestamp")
+    """ISO-8601 text such as '2026-04-20T01:38:00Z' as a UTC wall-clock TIMESTAMP_NTZ; bad text is null.
+
+    Text without a zone is UTC."""
+    zoned = F.when(_c(text).rlike(r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?)\s*$") & _c(text).contains(":"), _c(text)).otherwise(F.concat(_c(text), F.lit("Z")))
+    instant = zoned.try_cast("timestamp")
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant)
 
 

@@ -7,6 +7,8 @@ parser. Patterns accept any attribute order, either quote style and any letter c
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def open_tag_with_class(tag: str, class_token: str) -> str:
     """
     dq = rf'"(?:[^"]*\s)?{class_token}(?:\s[^"]*)?"'
     sq = rf"'(?:[^']*\s)?{class_token}(?:\s[^']*)?'"
-    return rf"<{tag}\b[^>]*?\sclass\s*=\s*(?:{dq}|{sq})[^>]*>"
+    return rf"<{tag}\b[^>]*?\sclass\s*=\s*(?:{dq}|{sq}|{class_token}(?=[\s>]))[^>]*>"
 
 
 def open_tag_with_exact_class(tag: str, class_value: str) -> str:
@@ -32,13 +34,19 @@ def open_tag_with_exact_class(tag: str, class_value: str) -> str:
     return rf"""<{tag}\b[^>]*?\sclass\s*=\s*(?:"{class_value}"|'{class_value}')[^>]*>"""
 
 
+def without_comments(html: Column | str) -> Column:
+    """Markup with comments removed, so that elements inside them don't count."""
+    return F.regexp_replace(_c(html), r"(?s)<!--.*?-->", "")
+
+
 def element_inners(html: Column | str, tag: str, class_token: str) -> Column:
     """Inner markup of every `tag.class_token` element, in document order.
 
-    The element is assumed not to contain another element with the same tag name.
+    The element may contain others with the same tag name, but not those inside one another.
     """
-    pattern = rf"(?is){open_tag_with_class(tag, class_token)}(.*?)</{tag}\s*>"
-    return F.regexp_extract_all(_c(html), F.lit(pattern), 1)
+    plain = rf"(?:[^<]++|<(?!/?{tag}\b))*+"
+    inner = rf"{plain}(?:<{tag}\b[^>]*+>{plain}</{tag}\s*+>{plain})*+"
+    return F.regexp_extract_all(_c(html), F.lit(rf"(?is){open_tag_with_class(tag, class_token)}({inner})</{tag}\s*>"), 1)
 
 
 def inners(html: Column | str, tag: str) -> Column:
@@ -58,14 +66,23 @@ def split_at_elements(html: Column | str, tag: str, class_token: str) -> Column:
 
 
 def unescape(c: Column | str) -> Column:
-    """Decode the character references a templated page may carry."""
+    """Decode character references: named ones, decimal and hexadecimal. Unknown ones stay."""
     col = _c(c)
-    col = F.regexp_replace(col, r"(?i)&nbsp;|&#160;|&#xa0;", "\u00a0")
-    col = F.regexp_replace(col, r"(?i)&lt;", "<")
-    col = F.regexp_replace(col, r"(?i)&gt;", ">")
-    col = F.regexp_replace(col, r"(?i)&quot;|&#34;", '"')
-    col = F.regexp_replace(col, r"(?i)&#39;|&#x27;|&apos;", "'")
-    return F.regexp_replace(col, r"(?i)&amp;|&#38;", "&")
+    names = F.create_map(*[F.lit(x) for name, code in name2codepoint.items() for x in (name, chr(code))], F.lit("apos"), F.lit("'"))
+    char = lambda digits: F.decode(F.unhex(F.lpad(digits, 8, "0")), "utf-32")
+
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, "^(#?[A-Za-z0-9]{1,8});", 1)
+        found = (
+            F.when(name.rlike("^#[0-9]+$"), char(F.conv(F.substring(name, 2, 8), 10, 16)))
+            .when(name.rlike("^#[xX][0-9A-Fa-f]{1,6}$"), char(F.substring(name, 3, 8)))
+            .otherwise(F.try_element_at(names, name))
+        )
+        return F.when(found.isNull(), F.concat(F.lit("&"), part)).otherwise(F.concat(found, F.substring(part, F.length(name) + 2, F.length(part))))
+
+    parts = F.split(col, "&", -1)
+    rest = F.transform(F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))), decoded)
+    return F.when(col.contains("&"), F.concat(parts[0], F.array_join(rest, ""))).otherwise(col)
 
 
 def text_of(markup: Column | str) -> Column:

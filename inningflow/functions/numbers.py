@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from inningflow.functions.text import strip_ws
 
 
+#: Plain decimal notation; a cast alone would also take '4d', '3f' and '0x1p3'.
+_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def text_int(c: Column | str) -> Column:
     """Integer value of landed text; null, empty, 'nan' and unreadable text give null."""
     col = F.col(c) if isinstance(c, str) else c
-    d = strip_ws(col).try_cast("double")
+    text = strip_ws(col)
+    d = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(2.0**31))
     return F.when(finite, d.try_cast("int"))
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inningflow.operators.rolling import MAX_KEY_ROWS, bucketed_rolling_means, busiest_key_rows, plain_rolling_means
+from inningflow.operators.rolling import rolling_means
 
 FEATURES = ["away_yrfi_rate", "away_avg_1st", "home_yrfi_rate", "home_avg_1st"]
 GAME_ORDER = ["game_date", "game_id", "ingest_seq"]
@@ -22,7 +22,6 @@ def rolling_form(
     n: int = 10,
     min_periods: int = 3,
     include_current: bool = True,
-    max_key_rows: int = MAX_KEY_ROWS,
 ) -> DataFrame:
     """Each side's mean label and mean own first-inning runs over its last `n` rows in that role.
 
@@ -31,21 +30,15 @@ def rolling_form(
     features); without it the window is the `n` rows before. A mean over fewer than
     `min_periods` rows is null.
 
-    When no team has more than `max_key_rows` rows in a role, each role is one window
-    partitioned by team. Otherwise windows run per (team, month) with the preceding rows
-    attached (see `inningflow.operators.rolling`), so a busy team spreads over many tasks;
-    the roles are then computed independently and joined back on the unique ingest_seq.
+    Windows run per (team, month) with the preceding rows attached (see
+    `inningflow.operators.rolling`), so a busy team spreads over many tasks; the roles are
+    computed independently and joined back on the unique ingest_seq.
     """
-    if busiest_key_rows(games, ["away_team", "home_team"]) <= max_key_rows:
-        out = games
-        for role in ("away", "home"):
-            out = plain_rolling_means(out, f"{role}_team", GAME_ORDER, _role_values(role), n, min_periods, include_current)
-        return out
     month = F.date_trunc("month", F.col("game_date"))
     out = games
     for role in ("away", "home"):
         rows = games.select(*GAME_ORDER, f"{role}_team", f"{role}_1st", "yrfi")
-        means = bucketed_rolling_means(
+        means = rolling_means(
             rows, f"{role}_team", GAME_ORDER, _role_values(role), n, min_periods, include_current, month
         ).select("ingest_seq", *_role_values(role))
         out = out.join(means, "ingest_seq")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inningflow.functions.numbers import nan_to_null
@@ -100,39 +100,32 @@ def patch_scores(lines: DataFrame, typed_games: DataFrame) -> DataFrame:
     )
 
 
+def ats_features() -> dict[str, Column]:
+    """Features of the against-the-spread model, null where an odds value is missing or unusable:
+    the home spread, ln(ml_home/ml_away), ln(over_odds/under_odds) and the total."""
+
+    def log_ratio(a: str, b: str) -> Column:
+        ratio = F.try_divide(nan_to_null(a), F.when(F.col(b) > 0, nan_to_null(b)))
+        return F.when(ratio > 0, F.ln(ratio))
+
+    return {
+        "spread_diff": nan_to_null("spread_home"),
+        "ml_diff": log_ratio("ml_home", "ml_away"),
+        "log_odds_diff": log_ratio("over_odds", "under_odds"),
+        "total": nan_to_null("total"),
+    }
+
+
 def ats_training_set(scored_lines: DataFrame) -> DataFrame:
-    """Against-the-spread training rows (training feature variant).
+    """Against-the-spread training rows: lines with final scores and all of `ats_features`.
 
-    spread_diff is the home spread, ml_diff = ln(ml_home/ml_away), log_odds_diff =
-    ln(over_odds/under_odds); the home side wins when home_score + spread_home > away_score,
-    otherwise (pushes included) the away side does.
+    The home side wins when home_score + spread_home > away_score, otherwise (pushes included)
+    the away side does.
     """
-    v = {c: nan_to_null(c) for c in ["spread_home", "total", "ml_home", "ml_away", "over_odds", "under_odds"]}
-    ml_ratio = v["ml_home"] / v["ml_away"]
-    ou_ratio = v["over_odds"] / v["under_odds"]
-    complete = (
-        F.col("away_score").isNotNull()
-        & F.col("home_score").isNotNull()
-        & v["spread_home"].isNotNull()
-        & v["total"].isNotNull()
-        & v["ml_home"].isNotNull()
-        & v["ml_away"].isNotNull()
-        & v["over_odds"].isNotNull()
-        & v["under_odds"].isNotNull()
-    )
-    positive = (v["ml_away"] > 0) & (v["under_odds"] > 0)
-    rows = scored_lines.filter(complete).filter(positive).filter((ml_ratio > 0) & (ou_ratio > 0))
-    winner = F.when(F.col("home_score") + F.col("spread_home") > F.col("away_score"), F.lit("Home")).otherwise(
-        F.lit("Away")
-    )
-    return rows.select(
-        "ingest_seq",
-        F.col("spread_home").alias("spread_diff"),
-        F.ln(ml_ratio).alias("ml_diff"),
-        F.ln(ou_ratio).alias("log_odds_diff"),
-        "total",
-        winner.alias("ats_winner"),
-    )
+    winner = F.when(F.col("home_score") + F.col("spread_home") > F.col("away_score"), F.lit("Home")).otherwise(F.lit("Away"))
+    features = ats_features()
+    rows = scored_lines.select("ingest_seq", "away_score", "home_score", *[c.alias(n) for n, c in features.items()], winner.alias("ats_winner"))
+    return rows.dropna().select("ingest_seq", *features, "ats_winner")
 
 
 def ats_cover_by_team(scored_lines: DataFrame) -> DataFrame:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningflow.config import SEASON
 from inningflow.functions.numbers import nan_to_null
 from inningflow.operators import features as feats
-from inningflow.operators import markets
+from inningflow.operators import markets, odds_lines
 from inningflow.operators.form import FEATURES, role_means
 from inningflow.operators.games import class_balance, slate_or_latest, type_games
 from inningflow.operators.metrics import classification_report, roc_auc
@@ -26,6 +29,8 @@ from inningflow.sources.tables import read_table, spread
 
 SPLIT_COLUMNS = ["ingest_seq", "yrfi", "is_test"]
 MARKET_FEATURES = ["spread_diff", "ml_diff", "log_odds_diff", "total"]
+#: The score models leave out the total, so a line without one still gets predicted scores.
+SCORE_FEATURES = MARKET_FEATURES[:3]
 PREDICTION_COLUMNS = ["game_date", "away_team", "home_team", "total", "yrfi_prob", "yrfi_tier", "nrfi_prob", "nrfi_tier"]
 
 
@@ -69,19 +74,24 @@ def fit_and_evaluate(
     The split is written and read back so fitting iterates over stored rows, not over the
     windows and joins that produced them.
     """
-    split = store.write_and_reload(
-        _split(rows, label, ["ingest_seq"], SEASON.test_fraction, SEASON.seed), f"{save_to}-split"
-    )
+    stored = store.write_and_reload(rows, f"{save_to}-rows")
+    split = store.write_and_reload(_split(stored, label, ["ingest_seq"], SEASON.test_fraction, SEASON.seed), f"{save_to}-split")
+    return fit_on_split(split, features, label, save_to, reports_to)[1]
+
+
+def fit_on_split(split: DataFrame, features: list[str], label: str, save_to: str, reports_to: str | None) -> tuple[str, DataFrame]:
+    """Fit on the train rows of a stored split, save the model and write its held-out report and
+    the class balance; returns the model's version folder and the row of held-out quality."""
     train, test = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
     model = forest.forest_classifier(features, label).fit(train)
-    forest.save_model(model, save_to)
+    version = forest.save_model(model, save_to)
     scored = forest.class_probability(model, test, "prob")
     if reports_to:
         labelled = scored.withColumn("predicted", (F.col("prob") >= 0.5).cast("int"))
         store.write_table(classification_report(labelled, label, "predicted"), f"{reports_to}/classification_report")
-        store.write_table(class_balance(rows.select(label), label), f"{reports_to}/class_balance")
+        store.write_table(class_balance(split.select(label), label), f"{reports_to}/class_balance")
     n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-    return forest.holdout_quality(scored, "prob", label, n_train)
+    return version, forest.holdout_quality(scored, "prob", label, n_train)
 
 
 def train_pregame_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +268,7 @@ def train_market_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.agg(F.lit("market_total").alias("model"), F.count(F.lit(1)).alias("n_test"), F.avg("hit").alias("accuracy"), F.lit(None).cast("double").alias("rmse"))
     )
     for side in ["home", "away"]:
-        reg = forest.forest_regressor(MARKET_FEATURES, f"{side}_score").fit(train.withColumn(f"{side}_score", F.col(f"{side}_score").cast("double")))
+        reg = forest.forest_regressor(SCORE_FEATURES, f"{side}_score").fit(train.withColumn(f"{side}_score", F.col(f"{side}_score").cast("double")))
         forest.save_model(reg, model_path(spark, tables_dir, f"market_{side}_score"))
         err = reg.transform(test).select(((F.col("prediction") - F.col(f"{side}_score")) ** 2).alias("se"))
         out.append(
@@ -294,41 +304,33 @@ def load_market_models(spark: SparkSession, tables_dir: str) -> dict:
     return {name: forest.load_model(model_path(spark, tables_dir, name)) for name in MARKET_MODELS}
 
 
-def score_markets(models: dict, patched: DataFrame) -> DataFrame:
+def _applied(rows: DataFrame, model, features: dict[str, Column], outputs: dict[str, Column]) -> DataFrame:
+    """`rows` with a model's outputs, null where one of the model's own features is null."""
+    complete = reduce(and_, [F.col(f).isNotNull() for f in features])
+    named = rows.select(F.struct("*").alias("line"), *[c.alias(f) for f, c in features.items()])
+    return model.transform(named).select("line.*", *[F.when(complete, c).alias(n) for n, c in outputs.items()])
+
+
+def score_markets(models: dict, patched: DataFrame, staging: str) -> DataFrame:
     """Spread and total picks with confidences, predicted scores and quantile tiers per line.
 
-    The four models are applied one after another to the same rows (each step keeps only its
-    outputs), so scoring is a single pass with no join. Rows with a null feature are kept with
-    null outputs. Confidence tiers use the exact linear-interpolation quantiles of the
-    non-null confidences.
+    Each model gets the features it was fitted on: the spread model those of its training set,
+    the others the scoring features. The models are applied in one pass over the lines, whose
+    result is written to `staging`; the exact quantiles of the confidences are then taken from
+    the stored rows.
     """
-    lines = scoring_features(patched).select(
-        "ingest_seq", "game_date", "home_team", "away_team", *MARKET_FEATURES
-    )
-    complete = F.lit(True)
-    for c in MARKET_FEATURES:
-        complete = complete & F.col(c).isNotNull()
-    ok, missing = lines.filter(complete), lines.filter(~complete)
-    keep = ok.columns
-    ok = models["ats"].transform(ok).select(
-        *keep,
-        F.col("picked").alias("model_ats_pick"),
-        F.array_max(vector_to_array("probability")).alias("ats_confidence"),
-    )
-    keep = ok.columns
-    ok = models["market_total"].transform(ok).select(
-        *keep,
-        F.col("picked").alias("model_total_pick"),
-        F.array_max(vector_to_array("probability")).alias("total_confidence"),
-    )
-    keep = ok.columns
-    ok = models["market_home_score"].transform(ok).select(*keep, F.col("prediction").alias("predicted_home_score"))
-    keep = ok.columns
-    ok = models["market_away_score"].transform(ok).select(*keep, F.col("prediction").alias("predicted_away_score"))
-    out = ok.unionByName(missing, allowMissingColumns=True)
-    out = quantile_tiers(out, "ats_confidence", "ats_tier")
-    out = quantile_tiers(out, "total_confidence", "total_tier")
-    return out.select(*MARKET_OUTPUT)
+    confidence = F.array_max(vector_to_array("probability"))
+    lines = scoring_features(patched)
+    market = {f: F.col(f) for f in MARKET_FEATURES}
+    score = {f: F.col(f) for f in SCORE_FEATURES}
+    out = _applied(lines, models["ats"], odds_lines.ats_features(), {"model_ats_pick": F.col("picked"), "ats_confidence": confidence})
+    out = _applied(out, models["market_total"], market, {"model_total_pick": F.col("picked"), "total_confidence": confidence})
+    for side in ("home", "away"):
+        out = _applied(out, models[f"market_{side}_score"], score, {f"predicted_{side}_score": F.col("prediction")})
+    stored = store.write_and_reload(out.select(*[c for c in MARKET_OUTPUT if not c.endswith("_tier")]), staging)
+    for market_name in ("ats", "total"):
+        stored = quantile_tiers(stored, f"{market_name}_confidence", f"{market_name}_tier")
+    return stored.select(*MARKET_OUTPUT)
 
 
 def predict_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,5 +342,36 @@ def predict_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
         patched_lines(read_table(spark, tables_dir, "odds_lines"), typed),
         store.location(spark, tables_dir, "tables", "patched_market_scores"),
     )
-    out = score_markets(models, patched)
+    out = score_markets(models, patched, store.location(spark, tables_dir, "staging", "market_scores"))
     return store.write_and_reload(out, store.location(spark, tables_dir, "tables", "market_predictions"))
+
+
+# ---------------------------------------------------------------- fit where needed, then score
+
+
+def ensure_models(spark: SparkSession, tables_dir: str, fits: dict[str, Callable[[SparkSession, str], DataFrame]]) -> None:
+    """Run the fitting job of every model name that has no saved model yet."""
+    for name, fit in fits.items():
+        if store.current_version(spark, model_path(spark, tables_dir, name)) is None:
+            fit(spark, tables_dir)
+
+
+MARKET_FITS = {"ats": train_ats_model, "market_total": train_market_models}
+
+
+def fit_and_predict_pregame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`predict_pregame`, fitting its model first if none is saved."""
+    ensure_models(spark, tables_dir, {"pregame": train_pregame_model})
+    return predict_pregame(spark, tables_dir)
+
+
+def fit_and_predict_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`predict_baseline`, fitting its model first if none is saved."""
+    ensure_models(spark, tables_dir, {"baseline": train_baseline_model})
+    return predict_baseline(spark, tables_dir)
+
+
+def fit_and_predict_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`predict_markets`, fitting the market models first where none are saved."""
+    ensure_models(spark, tables_dir, MARKET_FITS)
+    return predict_markets(spark, tables_dir)

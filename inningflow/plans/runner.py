@@ -3,7 +3,8 @@
 Each stage writes a new version of its table (or model) and then records that version in
 the run's manifest. Later stages read exactly the versions this run recorded, so a failed
 stage stops the run without any later stage reading older output, earlier tables stay
-intact, and re-running the same run resumes at the first stage without a record.
+intact, and calling an unfinished run again resumes at the first stage without a record. A
+run that was finished starts afresh.
 """
 
 from __future__ import annotations
@@ -19,7 +20,15 @@ class StageRun:
     def __init__(self, spark: SparkSession, tables_dir: str, run_name: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.root = store.location(spark, tables_dir, "runs", run_name)
+        attempts = store.location(spark, tables_dir, "runs", run_name)
+        last = max(fs.list_names(spark, attempts), default=None)
+        if last is None or fs.exists(spark, os.path.join(attempts, last, "finished")):
+            last = fs.unique_name()
+        self.root = os.path.join(attempts, last)
+
+    def finish(self) -> None:
+        """Mark the run as finished, so that the next call does not reuse its stages."""
+        fs.create_marker(self.spark, os.path.join(self.root, "finished"))
 
     def _record_path(self, stage: str) -> str:
         return os.path.join(self.root, stage)

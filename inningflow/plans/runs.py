@@ -23,6 +23,7 @@ from inningflow.plans import models as M
 from inningflow.plans.games import refreshed_games, training_rows
 from inningflow.plans.odds import refreshed_odds
 from inningflow.plans.runner import StageRun
+from inningflow.sources import store
 from inningflow.sources.tables import read_table, spread
 
 
@@ -47,15 +48,20 @@ def daily_yrfi_run(
     model_dir = M.model_path(spark, tables_dir, "pregame")
     version = run.artifact(
         "model",
-        lambda: forest.save_model(forest.forest_classifier(FEATURES, "yrfi").fit(split.filter(~F.col("is_test"))), model_dir),
+        lambda: M.fit_on_split(split, FEATURES, "yrfi", model_dir, store.location(spark, tables_dir, "reports", "pregame_model"))[0],
     )
     model = forest.PipelineModel.load(version)
-    market = markets.latest_market_total(markets.event_totals_first(spread(read_table(spark, tables_dir, "odds_payloads"))))
+    market = run.table(
+        "market",
+        "market_totals",
+        lambda: markets.latest_market_total(markets.event_totals_first(spread(read_table(spark, tables_dir, "odds_payloads")))),
+    )
     all_rows = feats.matchup_features(games, market, as_of)
     run.table("audit", f"missing_totals-{as_of}", lambda: feats.missing_totals(all_rows, market, as_of))
     features = run.table("features", "features", lambda: feats.complete_features(all_rows))
     preds = run.table("predictions", "predictions", lambda: M.score_pregame(model, features))
     run.table("value_targets", "value_targets", lambda: markets.value_targets(preds, market))
+    run.finish()
     return preds.orderBy(F.desc_nulls_last("yrfi_prob"), "game_date", "away_team", "home_team")
 
 
@@ -74,12 +80,19 @@ def market_picks_run(
     is written. Returns one prediction row per line of the refreshed odds table.
     """
     models = M.load_market_models(spark, tables_dir)
-    run = StageRun(spark, tables_dir, run_name or f"market-{as_of}-{update_existing}")
+    run = StageRun(spark, tables_dir, run_name or f"market-{start}-{end}-{as_of}-{update_existing}")
     typed = type_games(read_table(spark, tables_dir, "boxscores"))
     odds = run.table(
         "odds", "odds_lines", lambda: refreshed_odds(spark, tables_dir, start, end, as_of, update_existing)
     )
     scored = run.table("odds_with_scores", "odds_with_scores", lambda: odds_lines.odds_with_scores(odds, typed))
     patched = run.table("patched", "patched_market_scores", lambda: odds_lines.patch_scores(scored, typed))
-    preds = run.table("predictions", "market_predictions", lambda: M.score_markets(models, patched))
+    preds = run.table("predictions", "market_predictions", lambda: M.score_markets(models, patched, f"{run.root}/market_scores"))
+    run.finish()
     return preds.select(*[c for c in M.MARKET_OUTPUT if c != "ingest_seq"])
+
+
+def fit_and_pick_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`market_picks_run`, fitting the market models first where none are saved."""
+    M.ensure_models(spark, tables_dir, M.MARKET_FITS)
+    return market_picks_run(spark, tables_dir)

@@ -34,8 +34,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     page: Catalyst keeps projections apart when merging them would repeat costly expressions.
     """
     keys = ["page_id", "game_id", "requested_date", "fetched_at"]
-    page = F.col("html")
-    s1 = pages.select(
+    page = F.col("page")
+    s1 = pages.select(*keys, H.without_comments("html").alias("page")).select(
         *keys,
         H.element_inners(page, "h2", "ScoreCell__TeamName").alias("names"),
         H.element_inners(page, "div", "Gamestrip__Record").alias("records"),

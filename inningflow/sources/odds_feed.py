@@ -23,7 +23,7 @@ def parsed_body(body: Column | str = "body") -> Column:
     its rows (that value is null), while malformed JSON stays flagged.
     """
     b = F.col(body) if isinstance(body, str) else body
-    wrapped = F.when(F.ltrim(b).startswith("["), F.concat(F.lit('{"data":'), b, F.lit("}"))).otherwise(b)
+    wrapped = F.when(F.ltrim(b, F.lit(" \t\r\n")).startswith("["), F.concat(F.lit('{"data":'), b, F.lit("}"))).otherwise(b)
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     fast = F.from_json(wrapped, ODDS_BODY, options)
     slow = F.from_json(wrapped, ODDS_BODY_TEXT, options).try_cast(ODDS_BODY)

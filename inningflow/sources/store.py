@@ -34,7 +34,8 @@ def work_root(spark: SparkSession) -> str:
 
 def dataset_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder for everything derived from one table folder."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    whole = tables_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", tables_dir) else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(whole.encode()).hexdigest()[:12]
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(os.path.normpath(tables_dir)))
     return os.path.join(work_root(spark), "inningflow", f"{name}-{tag}")
 

@@ -33,14 +33,10 @@ def read_optional(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the files gave fewer scan partitions.
+    """Deal rows over `spark.inningflow.parsePartitions` partitions before they are parsed.
 
-    Landed pages and responses are large rows; a folder with a few big files would otherwise
-    parse on a few cores. With many files (the normal case at scale) this is a no-op, so the
-    round-robin shuffle is only paid when it buys parallelism. Filters on `df` are pushed
-    below the shuffle by the optimizer.
+    Unset, as for landed folders of many files, rows are parsed where they are read. Set it
+    where a table is one large file that would otherwise be parsed by one task.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    partitions = df.sparkSession.conf.get("spark.inningflow.parsePartitions", None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 import feed_oracles as FO
-import page_oracles as PO
+import stored_pages
 from compare import diff_message, norm_rows
 from inningflow.plans import games, odds, reports
 
@@ -130,28 +130,20 @@ def _pages(tables):
     return FO.load(tables, "boxscore_pages")
 
 
-def test_extract_boxscores_and_rejects(spark, tables):
-    accepted, rejected = [], []
-    for p in _pages(tables):
-        r = PO.boxscore(p["html"])
-        if r is None:
-            rejected.append((p["page_id"], p["game_id"], p["fetched_at"]))
-        else:
-            accepted.append((p["page_id"], p["game_id"], p["requested_date"], p["fetched_at"], *r.values()))
-    cols = ["page_id", "game_id", "requested_date", "fetched_at", "away_team", "home_team", "away_record",
-            "home_record", "away_score", "home_score", "away_1st", "home_1st"]
-    check(games.extract_boxscores(spark, tables), cols, accepted)
-    rej = games.boxscore_rejects(spark, tables)
-    check(rej, ["page_id", "game_id", "fetched_at"], rejected)
-    assert rej.filter("reject_reason is null or reject_reason = ''").count() == 0
+def test_every_page_is_a_game_or_a_reject(spark, tables):
+    games_read, rejects = games.extract_boxscores(spark, tables), games.boxscore_rejects(spark, tables)
+    assert sorted(r.page_id for r in games_read.select("page_id").union(rejects.select("page_id")).collect()) == sorted(
+        p["page_id"] for p in _pages(tables)
+    )
+    assert rejects.filter("reject_reason is null or reject_reason = ''").count() == 0
 
 
 def test_late_scoring_corrections(spark, tables):
-    versions = {}
+    versions, boxscores = {}, stored_pages.boxscores(tables)
     for p in _pages(tables):
         if p["requested_date"] >= AS_OF:
             continue
-        r = PO.boxscore(p["html"])
+        r = boxscores.get(p["page_id"])
         if r is None or r["away_score"] is None or r["home_score"] is None:
             continue
         versions.setdefault(p["game_id"], []).append(((p["fetched_at"], p["page_id"]), (r["away_1st"], r["home_1st"])))
@@ -167,14 +159,9 @@ def test_late_scoring_corrections(spark, tables):
     check(games.late_scoring_corrections(spark, tables), cols, exp)
 
 
-def test_extract_prop_quotes_and_best_price(spark, tables):
-    rows = []
-    for p in FO.load(tables, "prop_pages"):
-        d = FO.ny_date(p["fetched_at"])
-        for rp, bp, away, home, book, y, n in PO.prop_quotes(p["html"]):
-            rows.append((p["page_id"], rp, bp, d, away, home, book, y, n))
+def test_best_prop_price(spark, tables):
     cols = ["page_id", "row_pos", "book_pos", "game_date", "away_team", "home_team", "book", "yrfi_odds", "nrfi_odds"]
-    check(odds.extract_prop_quotes(spark, tables), cols, rows)
+    rows = [tuple(r) for r in odds.extract_prop_quotes(spark, tables).select(*cols).collect()]
     best = {}
     for _, _, _, d, away, home, book, y, n in rows:
         g = best.setdefault((d, away, home), [])

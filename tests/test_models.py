@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from inningflow.models import forest
 from inningflow.operators.quantiles import quantile_cuts, quantile_tiers
 from inningflow.operators.split import stratified_split, stratified_split_approx
+from inningflow.plans.runner import StageRun
 from inningflow.plans import games, models, odds, reports, runs
 from inningflow.sources import store
 
@@ -138,12 +139,14 @@ def test_market_models_and_picks(spark, sf001):
     out = preds.collect()
     assert len(out) == odds.patched_market_scores(spark, sf001).count()
     for r in out:
-        complete = all(v is not None for v in (r.spread_diff, r.ml_diff, r.log_odds_diff))
-        if r.ats_confidence is not None:
-            assert 0.5 <= r.ats_confidence <= 1 and r.model_ats_pick in ("Home", "Away")
-            assert r.model_total_pick in ("Over", "Under") and 0.5 <= r.total_confidence <= 1
-        elif not complete:
-            assert r.model_ats_pick is None and r.predicted_home_score is None and r.ats_tier == 1
+        scored = all(v is not None for v in (r.spread_diff, r.ml_diff, r.log_odds_diff))
+        assert (r.predicted_home_score is not None) == (r.predicted_away_score is not None) == scored
+        assert r.model_ats_pick in (None, "Home", "Away") and r.model_total_pick in (None, "Over", "Under")
+        assert r.ats_confidence is None or 0.5 <= r.ats_confidence <= 1
+        assert r.ats_confidence is not None or r.ats_tier == 1
+    fitted = model.transform(odds.ats_training_set(spark, sf001)).select("ingest_seq", "picked").collect()
+    picks = {r.ingest_seq: r.model_ats_pick for r in out}
+    assert fitted and all(picks[r.ingest_seq] == r.picked for r in fitted)
     run = runs.market_picks_run(spark, sf001)
     assert run.count() == store.read_current(spark, store.location(spark, sf001, "tables", "odds_lines")).count()
 
@@ -159,7 +162,7 @@ def test_missing_model_fails_before_any_write(spark, sf001):
     assert not os.path.exists(os.path.join(store.dataset_root(spark, alias), "tables"))
 
 
-def test_daily_run_resumes_and_matches_features(spark, sf001):
+def test_daily_run_matches_features(spark, sf001):
     first = runs.daily_yrfi_run(spark, sf001, run_name="test-daily")
     keys = {(r.game_date, r.away_team, r.home_team) for r in first.collect()}
     games_tbl = store.read_current(spark, store.location(spark, sf001, "tables", "games"))
@@ -168,5 +171,40 @@ def test_daily_run_resumes_and_matches_features(spark, sf001):
     market = markets.latest_market_total(markets.event_totals_first(spark.read.parquet(f"{sf001}/odds_payloads.parquet")))
     expected = features.complete_features(features.matchup_features(typed, market, models.SEASON.as_of))
     assert keys == {(r.game_date, r.away_team, r.home_team) for r in expected.collect()}
-    again = runs.daily_yrfi_run(spark, sf001, run_name="test-daily")
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+    assert store.read_current(spark, store.location(spark, sf001, "reports", "pregame_model", "classification_report")).count() > 0
+
+
+def test_a_stopped_run_resumes_and_a_finished_one_starts_afresh(spark, sf001):
+    built = []
+
+    def stage(run, name, value):
+        def build():
+            built.append(name)
+            if value is None:
+                raise RuntimeError("made to fail")
+            return spark.createDataFrame([(value,)], "v long")
+
+        return run.table(name, f"test_{name}", build).first().v
+
+    run = StageRun(spark, sf001, "test-resume")
+    stage(run, "one", 1)
+    with pytest.raises(RuntimeError):
+        stage(run, "two", None)
+    assert store.current_version(spark, store.location(spark, sf001, "tables", "test_two")) is None
+    run = StageRun(spark, sf001, "test-resume")
+    assert (stage(run, "one", 10), stage(run, "two", 2)) == (1, 2)
+    run.finish()
+    assert stage(StageRun(spark, sf001, "test-resume"), "one", 100) == 100
+    assert built == ["one", "two", "two", "one"]
+
+
+def test_predictions_fit_missing_models_first(spark, sf001):
+    alias = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables")
+    os.symlink(sf001, alias)
+    assert models.fit_and_predict_baseline(spark, alias).count() > 0
+
+
+def test_job_folder_does_not_depend_on_the_working_folder(spark, monkeypatch, tmp_path):
+    here = store.dataset_root(spark, "hdfs://store/landing/yrfi")
+    monkeypatch.chdir(tmp_path)
+    assert store.dataset_root(spark, "hdfs://store/landing/yrfi/") == here

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 import feed_oracles as FO
-import page_oracles as PO
+import stored_pages
 from compare import diff_message, norm_rows
 from inningflow.plans import games, models, odds
 from inningflow.streaming import odds as stream_odds
@@ -46,11 +46,11 @@ def typed(tables):
 
 
 def latest_pages(tables, day_filter=None):
-    best = {}
+    best, boxscores = {}, stored_pages.boxscores(tables)
     for p in FO.load(tables, "boxscore_pages"):
         if day_filter and p["requested_date"] != day_filter:
             continue
-        r = PO.boxscore(p["html"])
+        r = boxscores.get(p["page_id"])
         if r is None:
             continue
         k = (p["fetched_at"], p["page_id"])
