@@ -191,10 +191,12 @@ def refresh_batch(
 
 
 def refreshed_games(
-    spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date, quarantine: bool = True
+    spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date, quarantine: bool = True, existing: DataFrame | None = None
 ) -> DataFrame:
     """The game table after upserting the start..end refresh (not written).
 
+    `existing` is the typed game table to update; by default the landed one.
+
     Only pages of games the scoreboards list for the window are parsed (a semi-join on the
     listed game ids), so a daily refresh costs the window's pages, not the whole landing
     history. Their rejected pages go to the quarantine table.
@@ -208,7 +210,7 @@ def refreshed_games(
     if quarantine:
         store.write_table(rejected(parsed), store.location(spark, tables_dir, "quarantine", "boxscore_pages"))
     batch = refresh_batch(game_ids, accepted(parsed), start, end)
-    existing = _typed(spark, tables_dir)
+    existing = _typed(spark, tables_dir) if existing is None else existing
     return games.upsert_games(existing, batch).select(*GAME_COLUMNS)
 
 
@@ -227,6 +229,27 @@ def ingest_boxscores(
     return store.write_and_reload(out, store.location(spark, tables_dir, "tables", "games"))
 
 
+def ingest_boxscores_range(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date = SEASON.start,
+    end: dt.date = SEASON.end,
+    go_on: bool = False,
+) -> DataFrame:
+    """Rebuild the game table of a range from landed scoreboards and pages alone.
+
+    The table starts empty, or with `go_on` from what the last call wrote, so that consecutive
+    ranges build on each other. It replaces the old one only once it is completely written.
+    """
+    path = store.location(spark, tables_dir, "tables", "backfilled_games")
+    typed = _typed(spark, tables_dir)
+    before = typed.limit(0)
+    if go_on and store.current_version(spark, path) is not None:
+        before = store.read_current(spark, path).drop("is_played")
+        before = before.select(*before.columns, *[F.lit(None).cast(typed.schema[c].dataType).alias(c) for c in typed.columns if c not in before.columns])
+    return store.write_and_reload(refreshed_games(spark, tables_dir, start, end, existing=before), path)
+
+
 def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw team name in the stored tables with its normalised form and how often it occurs."""
     parts = []

@@ -300,3 +300,15 @@ def test_refresh_streams_over_several_batches(spark, sf001, tmp_path):
     out = stream_odds.refresh_odds_stream(spark, tables, files_per_batch=1)
     got = norm_rows([tuple(r) for r in out.select(*ODDS_COLS).collect()])
     assert got == norm_rows([tuple(r[c] for c in ODDS_COLS) for r in last.values()])
+
+
+def test_backfill_in_two_ranges_keeps_both(spark, sf001):
+    day = dt.timedelta(days=1)
+    start, middle, end = AS_OF - 6 * day, AS_OF - 3 * day, AS_OF
+    cols = ["game_id", "away_1st", "home_1st", "away_score", "home_score"]
+    read = lambda df: {tuple(r) for r in df.select(*cols).collect()}
+    first = read(games.ingest_boxscores_range(spark, sf001, start, middle))
+    both = read(games.ingest_boxscores_range(spark, sf001, middle + day, end, go_on=True))
+    again = games.ingest_boxscores_range(spark, sf001, start, end)
+    assert first and {r[0] for r in first} <= {r[0] for r in both} == {r[0] for r in read(again)}
+    assert again.select("ingest_seq").distinct().count() == again.count()
