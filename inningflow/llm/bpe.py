@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-A text is cut into pre-tokens by the vocabulary's split pattern and each pre-token is merged
-on its own. Merging uses a queue over merge ranks: every rank has a bucket with the
-linked-list positions whose pair has that rank, a two-level bitmap of non-empty buckets finds
-the lowest rank by its first set bit, and entries that a neighbouring merge made stale are
-skipped when they come up. A pre-token of n bytes takes about n queue steps, so a megabyte
-without a space is encoded as fast per byte as prose.
+A text is cut into pre-tokens by the vocabulary's split pattern, and no merge crosses their
+borders. Merging uses a queue over merge ranks: every rank has a bucket with the linked-list
+positions whose pair has that rank, a two-level bitmap of non-empty buckets finds the lowest
+rank by its first set bit, and entries that a neighbouring merge made stale are skipped when
+they come up. One queue serves many pre-tokens at once. n bytes take about n queue steps, so a
+megabyte without a space is encoded as fast per byte as prose.
 
 A null text has no tokens. Decoding returns the exact bytes that were encoded.
 """
@@ -13,8 +13,9 @@ A null text has no tokens. Decoding returns the exact bytes that were encoded.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,94 +27,20 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 128 << 20
+_CHARS_AT_ONCE = 1 << 20
+_MERGED_AT_ONCE = 1_500
+#: Stands between pre-tokens that are merged together; no UTF-8 text holds this byte.
+_WALL = b"\xff"
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token.
+class Vocabulary:
+    """A rank file with its split pattern.
 
-    `buckets` holds the positions per rank: one number, or a heap where there are more. `words`
-    has a bit for each non-empty bucket among 256 ranks and `top` a bit for each non-empty word.
-    Pushes are written out in both places, since most pre-tokens are short and calls would dominate.
+    Merged pre-tokens are remembered in two generations of at most `_CACHE_BYTES` each, give or
+    take one call's: when the younger is full it becomes the older, and the older one's words
+    are forgotten unless they came up again.
     """
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    get = ranks.get
-    after = list(range(1, n + 2))  # a part is piece[i:after[i]]
-    before = list(range(-1, n))
-    pair = [get(piece[i : i + 2], -1) for i in range(n - 1)]  # rank of a part joined with the next one, -1 for none
-    pair += (-1, -1)
-    buckets: dict[int, int | list[int]] = {}
-    words: dict[int, int] = {}
-    top = 0
-    for i, rank in enumerate(pair):
-        if rank >= 0:
-            if rank not in buckets:
-                buckets[rank] = i
-                high = rank >> 8
-                words[high] = words.get(high, 0) | 1 << (rank & 255)
-                top |= 1 << high
-            elif isinstance(bucket := buckets[rank], list):
-                bucket.append(i)  # positions come in order, so this stays a heap
-            else:
-                buckets[rank] = [bucket, i]
-    while top:
-        high = (top & -top).bit_length() - 1
-        word = words[high]
-        rank = (high << 8) + (word & -word).bit_length() - 1
-        bucket = buckets[rank]
-        if isinstance(bucket, list) and len(bucket) > 1:
-            i = heappop(bucket)
-        else:
-            i = bucket[0] if isinstance(bucket, list) else bucket
-            del buckets[rank]
-            words[high] = word = word & (word - 1)
-            if not word:
-                top &= top - 1
-        if pair[i] != rank:
-            continue  # stale: the part was merged or has another neighbour by now
-        gone = after[i]
-        after[i] = end = after[gone]
-        before[end] = i
-        pair[gone] = pair[i] = -1
-        left = before[i]
-        if end < n and (rank := get(piece[i : after[end]])) is not None:
-            pair[i] = rank
-            if rank not in buckets:
-                buckets[rank] = i
-                high = rank >> 8
-                words[high] = words.get(high, 0) | 1 << (rank & 255)
-                top |= 1 << high
-            elif isinstance(bucket := buckets[rank], list):
-                heappush(bucket, i)
-            else:
-                buckets[rank] = [bucket, i] if bucket < i else [i, bucket]
-        if left >= 0:
-            rank = get(piece[left:end])
-            if rank is None:
-                pair[left] = -1
-                continue
-            pair[left] = rank
-            if rank not in buckets:
-                buckets[rank] = left
-                high = rank >> 8
-                words[high] = words.get(high, 0) | 1 << (rank & 255)
-                top |= 1 << high
-            elif isinstance(bucket := buckets[rank], list):
-                heappush(bucket, left)
-            else:
-                buckets[rank] = [bucket, left] if bucket < left else [left, bucket]
-    ids, i = [], 0
-    while i < n:
-        end = after[i]
-        ids.append(ranks[piece[i:end]])
-        i = end
-    return ids
-
-
-class Vocabulary:
-    """A rank file with its split pattern. Merged pre-tokens are remembered up to a fixed size."""
 
     def __init__(self, rank_file: str, pattern: str = SPLIT_PATTERN) -> None:
         with open(rank_file, "rb") as lines:
@@ -121,34 +48,120 @@ class Vocabulary:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self._joined = {token: rank for token, rank in self.ranks.items() if len(token) > 1 and _WALL not in token}
+        self._single = np.array([self.ranks[bytes([x])] for x in range(256)])
+        self._double = np.full(1 << 16, -1)
+        for token, rank in self._joined.items():
+            if len(token) == 2:
+                self._double[token[0] << 8 | token[1]] = rank
         compiled = regex.compile(pattern)
         self.split, self.finditer = compiled.findall, compiled.finditer
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._held = 0
 
-    def _encode_piece(self, piece: str) -> bytes:
-        found = self._known.get(piece)
-        if found is None:
-            found = np.array(merge(piece.encode(), self.ranks), np.int32).tobytes()
-            size = 200 + 2 * len(piece) + len(found)
-            if size > _CACHE_BYTES // 64:
-                return found
-            if self._held + size > _CACHE_BYTES:
-                self._known.clear()
-                self._held = 0
-            self._held += size
-            self._known[piece] = found
-        return found
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each pre-token, as 4 bytes each, from one queue over all of them.
+
+        `buckets` holds the positions per rank, `words` a bit for each non-empty bucket among 256
+        ranks and `top` a bit for each non-empty word. Walls keep the pre-tokens apart.
+        """
+        data = _WALL + _WALL.join(pieces) + _WALL
+        codes = np.frombuffer(data, np.uint8).astype(np.int64)
+        first = self._double[codes[:-1] << 8 | codes[1:]]
+        at = np.flatnonzero(first >= 0)
+        at = at[np.argsort(first[at], kind="stable")]
+        cuts = np.flatnonzero(np.diff(first[at], prepend=-1))
+        places, edges = at.tolist(), [*cuts.tolist(), len(at)]
+        buckets = {rank: places[a:b] for rank, a, b in zip(first[at[cuts]].tolist(), edges, edges[1:])}
+        words: dict[int, int] = {}
+        top = 0
+        for rank in buckets:
+            words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+            top |= 1 << (rank >> 8)
+
+        get, tokens = self._joined.get, self.tokens
+        after, before = list(range(1, len(data) + 1)), list(range(-1, len(data)))  # a part is data[i:after[i]]
+        pair = [*first.tolist(), -1]  # rank of a part joined with the next one
+        ids = self._single[codes].tolist()
+        while top:
+            high = (top & -top).bit_length() - 1
+            word = words[high]
+            rank = (high << 8) + (word & -word).bit_length() - 1
+            words[high] = word & (word - 1)
+            if not words[high]:
+                top &= top - 1
+            bucket = buckets.pop(rank)
+            bucket.sort()
+            length = len(tokens[rank])
+            for done, i in enumerate(bucket, 1):
+                if pair[i] != rank:
+                    continue  # stale: the part was merged or has another neighbour by now
+                gone, end, left = after[i], i + length, before[i]
+                after[i], before[end] = end, i
+                ids[i], ids[gone], pair[gone] = rank, -1, -1
+                lower = False
+                for j, new in ((i, get(data[i : after[end]])), (left, get(data[left:end]))):
+                    pair[j] = new
+                    if new is None:
+                        continue
+                    if new in buckets:
+                        buckets[new].append(j)
+                    else:
+                        buckets[new] = [j]
+                        words[new >> 8] = words.get(new >> 8, 0) | 1 << (new & 255)
+                        top |= 1 << (new >> 8)
+                    lower = lower or new < rank
+                if lower and done < len(bucket):  # a lower rank goes first; the rest of this bucket waits
+                    buckets[rank] = bucket[done:]
+                    words[high] |= 1 << (rank & 255)
+                    top |= 1 << high
+                    break
+        found = np.array(ids, np.int32)
+        walls = np.cumsum([0, *(len(p) + 1 for p in pieces)])
+        found[walls] = -1
+        ends = (4 * np.cumsum(found >= 0)[walls]).tolist()
+        flat = found[found >= 0].tobytes()
+        return [flat[a:b] for a, b in zip(ends, ends[1:])]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each pre-token, as 4 bytes each."""
-        found = list(map(self._known.get, pieces))
-        if None in found:
-            return [self._encode_piece(p) if ids is None else ids for p, ids in zip(pieces, found)]
-        return found
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(self.encode_pieces(self.split(text))), np.int32)
+        if self._held > _CACHE_BYTES:
+            self._older, self._known, self._held = self._known, {}, 0
+        known = self._known
+        fresh = []
+        for piece in set(pieces).difference(known):
+            ids = self._older.get(piece)
+            if ids is None:
+                text = piece.encode()
+                if text not in self.ranks:
+                    fresh.append((piece, text))
+                    continue
+                ids = self.ranks[text].to_bytes(4, "little")
+            known[piece] = ids
+            self._held += 200 + 2 * len(piece) + len(ids)
+        for i in range(0, len(fresh), _MERGED_AT_ONCE):
+            part = fresh[i : i + _MERGED_AT_ONCE]
+            for (piece, _), ids in zip(part, self.merge([text for _, text in part])):
+                known[piece] = ids
+                self._held += 200 + 2 * len(piece) + len(ids)
+        return list(map(known.__getitem__, pieces))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text. Texts are taken together up to about a million characters."""
+        held, size = [], 0
+        for text in texts:
+            held.append(self.split(text))
+            size += len(text)
+            if size >= _CHARS_AT_ONCE:
+                yield from self._encode_split(held)
+                held, size = [], 0
+        yield from self._encode_split(held)
+
+    def _encode_split(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        ids = iter(self.encode_pieces(list(chain.from_iterable(texts))))
+        for pieces in texts:
+            yield np.frombuffer(b"".join(islice(ids, len(pieces))), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -166,7 +179,7 @@ def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
         known = vocabulary(rank_file, pattern)
-        ids = [known.encode(t.as_py() or "") for t in texts]
+        ids = list(known.encode(t.as_py() or "" for t in texts))
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 

@@ -71,12 +71,12 @@ class TokenTree:
         while i < len(edits):
             first = max(bisect_right(starts, edits[i][0] - LOOK_AHEAD, 0, max(leaves, 1)) - 1, 0)
             begin = position = starts[first] + shift
-            tokens, last = 0, leaves
+            pieces, last = [], leaves
             done = edits[i][1]
             shift += len(edits[i][2]) - (edits[i][1] - edits[i][0])
             i += 1
             for match in known.finditer(edited, begin):
-                tokens += len(known.encode_pieces([match.group()])[0]) // 4
+                pieces.append(match.group())
                 position = match.end()
                 while i < len(edits) and edits[i][0] - LOOK_AHEAD < position - shift:
                     done = edits[i][1]
@@ -88,7 +88,7 @@ class TokenTree:
                         last = leaf
                         break
             read += position - begin
-            self._set(first, tokens)
+            self._set(first, sum(map(len, known.encode_pieces(pieces))) // 4)
             for leaf in range(first + 1, last):
                 self._set(leaf, 0)
         return read

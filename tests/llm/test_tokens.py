@@ -20,24 +20,38 @@ def peer(known):
     return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=known.ranks, special_tokens={})
 
 
+def encoded(known, text):
+    return next(known.encode([text])).tolist()
+
+
 def test_merging_equals_the_public_tokenizer(known, peer):
     rng = random.Random(3)
     for alphabet in ("ab", "aeinrst", "xX-_=", "é東🙂a", " \n\t."):
         for size in (1, 2, 3, 7, 40, 900):
             text = "".join(rng.choices(alphabet, k=size))
-            assert known.encode(text).tolist() == peer.encode_ordinary(text)
-            assert bpe.merge(text.encode(), known.ranks) == peer._encode_single_piece(text.encode())
+            assert encoded(known, text) == peer.encode_ordinary(text)
+            assert [len(x) // 4 for x in known.encode_pieces([text, "the", text])] == [len(peer._encode_single_piece(x.encode())) for x in (text, "the", text)]
 
 
 def test_split_pattern_treats_every_character_alike(known, peer):
     for code in [*range(0x3000), *range(0xFE00, 0x10000), *range(0x1F300, 0x1F700)]:
         text = f"a {chr(code)}{chr(code)} 1"
-        assert known.encode(text).tolist() == peer.encode_ordinary(text), hex(code)
+        assert encoded(known, text) == peer.encode_ordinary(text), hex(code)
+
+
+def test_forgotten_words_are_merged_again(peer, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHE_BYTES", 2_000)
+    monkeypatch.setattr(bpe, "_CHARS_AT_ONCE", 100)
+    monkeypatch.setattr(bpe, "_MERGED_AT_ONCE", 3)
+    small = bpe.Vocabulary(queries.rank_file())
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("aeinrst", k=rng.randrange(9))) for _ in range(rng.randrange(60))) for _ in range(200)]
+    assert [ids.tolist() for ids in small.encode(texts + texts)] == [peer.encode_ordinary(t) for t in texts + texts]
 
 
 def test_very_long_pre_tokens(known, peer):
     text = "".join(random.Random(1).choices("abcdefgh", k=200_000))
-    assert known.encode(text).tolist() == peer.encode_ordinary(text)
+    assert encoded(known, text) == peer.encode_ordinary(text)
 
 
 def test_encoding_round_trip_in_a_table(spark, odd, peer):
@@ -60,9 +74,9 @@ def test_edited_counts_equal_a_full_recount(known):
             at = end
         edited += text[at:]
         tree = TokenTree.of(text, known)
-        assert tree.total == len(known.encode(text))
+        assert tree.total == len(encoded(known, text))
         tree.apply(text, edits, known)
-        assert tree.total == len(known.encode(edited))
+        assert tree.total == len(encoded(known, edited))
 
 
 def test_a_small_edit_reads_a_small_part(known):
