@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inningflow.functions.odds import complement, probability_tier
+from inningflow.functions.odds import complement, payout_multiple, probability_tier
 from inningflow.functions.text import strip_ws
 
 MATCHUP = ["game_date", "away_team", "home_team"]
@@ -84,6 +84,26 @@ def accuracy_cumulative(daily: DataFrame) -> DataFrame:
     )
 
 
+def settle_bets(bets: DataFrame, typed: DataFrame) -> DataFrame:
+    """Daily and running profit of one unit on a first-inning run per row of `bets`.
+
+    `typed` is the typed game table; its latest row per matchup settles a bet. Without one, or
+    with a game that wasn't played, the bet is void: it is counted apart and returns nothing.
+    """
+    result = F.when(F.col("is_played"), F.col("away_1st") + F.col("home_1st") > 0)
+    outcome = F.max_by(F.struct(result.alias("won")), "ingest_seq")["won"]
+    settled = bets.join(typed.groupBy(*MATCHUP).agg(outcome.alias("won")), MATCHUP, "left")
+    returned = F.when(F.col("won"), payout_multiple("yrfi_odds")).when(~F.col("won"), -1.0).otherwise(0.0)
+    daily = settled.groupBy("game_date").agg(
+        F.count("won").alias("n_bets"),
+        F.count_if("won").alias("n_won"),
+        F.count_if(F.col("won").isNull()).alias("n_void"),
+        F.sum(returned).alias("profit"),
+    )
+    w = Window.orderBy("game_date").rowsBetween(Window.unboundedPreceding, 0)  # one row per date
+    return daily.withColumns({"balance": F.round(F.sum("profit").over(w), 8), "profit": F.round("profit", 8)})
+
+
 def _tier_spine(spark) -> DataFrame:
     return spark.range(1, 6).select(F.col("id").cast("int").alias("tier"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inningflow.config import SEASON
 from inningflow.functions.odds import implied_probability
-from inningflow.operators import markets, picks
+from inningflow.operators import games, markets, picks
 from inningflow.operators.odds_lines import last_per_key
 from inningflow.operators.metrics import classification_report, roc_auc
 from inningflow.operators.quantiles import quantile_tiers
@@ -156,6 +156,13 @@ def value_bets_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.value_bets(read_table(spark, tables_dir, "yrfi_picks"), props, None)
 
 
+def value_bet_returns(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
+    """What one unit on every past bet with positive expected value returned, per day and running."""
+    ev = F.col("model_ev")
+    bets = value_bets_history(spark, tables_dir).filter((F.col("game_date") < F.lit(as_of)) & ~F.isnan(ev) & (ev > 1e-9))
+    return picks.settle_bets(bets, games.type_games(read_table(spark, tables_dir, "boxscores")))
+
+
 def picks_calibration(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
     """Reliability of stored predictions: per tenth of predicted probability, graded rows,
     mean prediction, observed first-inning run rate and Brier score."""
