@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inningflow.config import SEASON
 from inningflow.operators import markets, odds_lines
 from inningflow.operators.games import type_games
 from inningflow.operators.sequence import append_sequence
 from inningflow.sources import store
+from inningflow.sources.csv import read_csv_table, write_csv_table
 from inningflow.sources.odds_feed import flatten_odds_quotes as _flatten
 from inningflow.sources.odds_feed import rejected_payloads, with_events
 from inningflow.sources.prop_pages import extract_prop_quotes as _extract_props
@@ -43,6 +46,23 @@ def odds_with_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return odds_lines.odds_with_scores(read_table(spark, tables_dir, "odds_lines"), _typed(spark, tables_dir))
 
 
+def exchange_as_csv(lines: DataFrame, path: str) -> DataFrame:
+    """Write odds lines as header CSV in a new folder, and read them back by column name.
+
+    Headers are written for people, such as `Game Date` and `ML Home`; `ingest_seq` keeps its name.
+    """
+    titles = {c: c if c == "ingest_seq" else c.replace("_", " ").title().replace("Ml ", "ML ") for c in lines.columns}
+    write_csv_table(lines.withColumnsRenamed(titles), path)
+    schema = T.StructType([T.StructField(titles[f.name], f.dataType) for f in lines.schema.fields])
+    return read_csv_table(lines.sparkSession, path, schema, require_all=True).toDF(*lines.columns)
+
+
+def odds_scores_csv_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The odds table with final scores, handed on as header CSV and read back."""
+    folder = store.location(spark, tables_dir, "exports", "odds_with_scores", uuid.uuid4().hex)
+    return exchange_as_csv(odds_with_scores(spark, tables_dir), folder)
+
+
 def unmatched_odds_matchups(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
     """Past odds lines whose normalised matchup finds no game."""
     return odds_lines.unmatched_odds_matchups(read_table(spark, tables_dir, "odds_lines"), _typed(spark, tables_dir), as_of)
