@@ -79,9 +79,8 @@ def shared_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode each document with the byte-level vocabulary and decode it again."""
-    ids = documents(spark, tables_dir).select("doc_id", bpe.encode(F.col("text"), rank_file()).alias("ids"))
-    both = ids.select("doc_id", "ids", bpe.decode(F.col("ids"), rank_file()).alias("decoded"))
-    return both.select(
+    both = documents(spark, tables_dir).select("doc_id", bpe.round_trip(F.col("text"), rank_file()).alias("tokens"))
+    return both.select("doc_id", "tokens.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

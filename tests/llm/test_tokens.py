@@ -42,7 +42,6 @@ def test_split_pattern_treats_every_character_alike(known, peer):
 def test_forgotten_words_are_merged_again(peer, monkeypatch):
     monkeypatch.setattr(bpe, "_CACHE_BYTES", 2_000)
     monkeypatch.setattr(bpe, "_CHARS_AT_ONCE", 100)
-    monkeypatch.setattr(bpe, "_MERGED_AT_ONCE", 3)
     small = bpe.Vocabulary(queries.rank_file())
     rng = random.Random(5)
     texts = [" ".join("".join(rng.choices("aeinrst", k=rng.randrange(9))) for _ in range(rng.randrange(60))) for _ in range(200)]
@@ -94,3 +93,10 @@ def test_edited_counts_in_a_table(spark):
 def test_texts_without_rows(spark):
     assert documents(spark, []).select(bpe.encode(F.col("text"), queries.rank_file())).count() == 0
     assert len(TEXTS) == documents(spark).count() and os.path.exists(queries.rank_file())
+
+
+def test_round_trip_in_one_step(spark):
+    docs = documents(spark).select("text")
+    both = docs.select("text", bpe.encode(F.col("text"), queries.rank_file()).alias("ids"), bpe.round_trip(F.col("text"), queries.rank_file()).alias("both"))
+    for r in both.collect():
+        assert r.both.ids == r.ids and bytes(r.both.decoded) == (r.text or "").encode()
