@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _BEYOND_FFFF = re.compile("[\U00010000-\U0010ffff]")
 _CACHE_BYTES = 128 << 20
-_CHARS_AT_ONCE = 8 << 20
+_CHARS_AT_ONCE = 4 << 20
 #: Stands between pre-tokens that are merged together; no UTF-8 text holds this byte.
 _WALL = b"\xff"
 

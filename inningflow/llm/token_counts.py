@@ -28,7 +28,7 @@ LOOK_AHEAD = 2
 
 Edit = tuple[int, int, str]
 Region = tuple[int, int, list[str]]
-_CHARS_AT_ONCE = 8 << 20
+_CHARS_AT_ONCE = 2 << 20
 
 
 class TokenTree:
