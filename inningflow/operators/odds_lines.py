@@ -116,8 +116,9 @@ def ats_features() -> dict[str, Column]:
     }
 
 
-def ats_training_set(scored_lines: DataFrame) -> DataFrame:
-    """Against-the-spread training rows: lines with final scores and all of `ats_features`.
+def ats_rows(scored_lines: DataFrame) -> DataFrame:
+    """Lines with final scores and all of `ats_features`: the features, the scores and who won
+    against the spread.
 
     The home side wins when home_score + spread_home > away_score, otherwise (pushes included)
     the away side does.
@@ -125,7 +126,12 @@ def ats_training_set(scored_lines: DataFrame) -> DataFrame:
     winner = F.when(F.col("home_score") + F.col("spread_home") > F.col("away_score"), F.lit("Home")).otherwise(F.lit("Away"))
     features = ats_features()
     rows = scored_lines.select("ingest_seq", "away_score", "home_score", *[c.alias(n) for n, c in features.items()], winner.alias("ats_winner"))
-    return rows.dropna().select("ingest_seq", *features, "ats_winner")
+    return rows.dropna()
+
+
+def ats_training_set(scored_lines: DataFrame) -> DataFrame:
+    """Against-the-spread training rows: `ats_rows` without the scores."""
+    return ats_rows(scored_lines).select("ingest_seq", *ats_features(), "ats_winner")
 
 
 def ats_cover_by_team(scored_lines: DataFrame) -> DataFrame:

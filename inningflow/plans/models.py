@@ -23,7 +23,7 @@ from inningflow.operators.split import stratified_split as _split
 from inningflow.operators.split import stratified_split_approx as _split_approx
 from inningflow.models import forest
 from inningflow.plans.games import training_rows
-from inningflow.plans.odds import patched_lines
+from inningflow.plans.odds import odds_with_scores, patched_lines
 from inningflow.sources import store
 from inningflow.sources.tables import read_table, spread
 
@@ -346,6 +346,53 @@ def predict_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.write_and_reload(out, store.location(spark, tables_dir, "tables", "market_predictions"))
 
 
+def _tier_quality(lines: DataFrame, market: str, side: str, margin: Column) -> DataFrame:
+    """Quality per tier of one market's picks. `side` wins where `margin` is above zero, the other
+    side below; zero is a push. Tiers without lines are listed too."""
+    tiered = quantile_tiers(lines, f"{market}_confidence", "tier")
+    hit = F.when(margin != 0, (F.col(f"{market}_pick") == side) == (margin > 0))
+    error = lambda who: F.avg(F.abs(F.col(f"predicted_{who}_score") - F.col(f"{who}_score")))
+    found = tiered.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(hit).alias("n_hits"), F.count_if(~hit).alias("n_misses"),
+        error("home").alias("home_score_mae"), error("away").alias("away_score_mae"),
+    )
+    tiers = lines.sparkSession.range(1, 6).select(F.col("id").cast("int").alias("tier"))
+    return tiers.join(found, "tier", "left").fillna(0, ["n_lines", "n_hits", "n_misses"]).select(
+        F.lit(market).alias("market"), "tier", "n_lines", "n_hits", "n_misses",
+        F.try_divide("n_hits", F.col("n_hits") + F.col("n_misses")).alias("hit_rate"), "home_score_mae", "away_score_mae",
+    )
+
+
+def market_picks_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out quality of market picks per confidence tier: hit rates of spread and total picks
+    and mean absolute errors of the predicted scores.
+
+    A fifth of the lines with final scores is held out; the four models are fitted on the rest,
+    all with the features of the spread model, so every held-out line gets its picks. Writes the
+    split and the held-out predictions.
+    """
+    rows = odds_lines.ats_rows(odds_with_scores(spark, tables_dir)).withColumns({
+        "total_side": F.when(F.col("home_score") + F.col("away_score") > F.col("total"), "Over").otherwise("Under"),
+        "home_score": F.col("home_score").cast("double"),
+        "away_score": F.col("away_score").cast("double"),
+    })
+    folder = store.location(spark, tables_dir, "reports", "market_picks_quality")
+    split = store.write_and_reload(_split(rows, "ats_winner", ["ingest_seq"], SEASON.test_fraction, SEASON.seed), f"{folder}-split")
+    train, out = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
+    features = {f: F.col(f) for f in MARKET_FEATURES}
+    confidence = F.array_max(vector_to_array("probability"))
+    for market, label in (("spread", "ats_winner"), ("total", "total_side")):
+        model = forest.attach_decoder(forest.text_classifier(MARKET_FEATURES, label).fit(train))
+        out = _applied(out.drop(label), model, features, {f"{market}_pick": F.col("picked"), f"{market}_confidence": confidence})
+    for side in ("home", "away"):
+        model = forest.forest_regressor(MARKET_FEATURES, f"{side}_score").fit(train)
+        out = _applied(out, model, features, {f"predicted_{side}_score": F.col("prediction")})
+    lines = store.write_and_reload(out, folder)
+    covered = F.col("home_score") + F.col("spread_diff") - F.col("away_score")
+    over = F.col("home_score") + F.col("away_score") - F.col("total")
+    return _tier_quality(lines, "spread", "Home", covered).union(_tier_quality(lines, "total", "Over", over))
+
+
 # ---------------------------------------------------------------- fit where needed, then score
 
 

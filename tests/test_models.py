@@ -151,6 +151,25 @@ def test_market_models_and_picks(spark, sf001):
     assert run.count() == store.read_current(spark, store.location(spark, sf001, "tables", "odds_lines")).count()
 
 
+def test_market_picks_quality(spark, sf001):
+    n = odds.ats_training_set(spark, sf001).count()
+    rows = models.market_picks_quality(spark, sf001).collect()
+    assert sorted((r.market, r.tier) for r in rows) == [(m, t) for m in ("spread", "total") for t in range(1, 6)]
+    held = store.read_current(spark, store.location(spark, sf001, "reports", "market_picks_quality")).collect()
+    assert len(held) == math.ceil(0.2 * n)
+    results = {
+        "spread": [(x.spread_pick == "Home", x.home_score + x.spread_diff - x.away_score) for x in held],
+        "total": [(x.total_pick == "Over", x.home_score + x.away_score - x.total) for x in held],
+    }
+    for market, picks in results.items():
+        own = [r for r in rows if r.market == market]
+        assert sum(r.n_lines for r in own) == len(held)
+        assert sum(r.n_hits for r in own) == sum(first == (margin > 0) for first, margin in picks if margin)
+        assert sum(r.n_misses for r in own) == sum(first != (margin > 0) for first, margin in picks if margin)
+        error = sum(r.home_score_mae * r.n_lines for r in own if r.n_lines)
+        assert error == pytest.approx(sum(abs(x.predicted_home_score - x.home_score) for x in held))
+
+
 def test_missing_model_fails_before_any_write(spark, sf001):
     alias = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables")
     os.symlink(sf001, alias)
