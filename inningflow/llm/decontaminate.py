@@ -1,15 +1,19 @@
 """Find documents that contain benchmark questions, also with other numbers, names or units.
 
-Texts become templates: words in lower case without punctuation, with typed placeholders for
-numbers, for names (capitalised words inside a sentence) and for units after a number. Windows
-of `window` template words are hashed and joined with those of the benchmark. Windows that line
-up form a passage, and a passage counts from `min_words` words on, or as soon as it covers a
-shorter item. Last, the placeholders are filled in again: each value of the question must stand
-for one value of the document throughout, and the other way round, or it is another question
-built alike.
-
-Built from Spark's own functions. Items of fewer than `window` words are too short to tell and
-match nothing; neither do null or empty texts. Windows with mostly placeholders are left out.
+Texts become templates: words in one case without punctuation, with typed placeholders for
+numbers, for units after a number and for names (capitalised words inside a sentence). Each run
+of `window` template words is hashed twice, with names as placeholders and as plain words, so
+that a copy is found in any case. Runs of mostly placeholders are left out.
+
+A hash shared with a benchmark item says where the item would lie in the document. There it is
+compared word by word: a passage counts from `min_words` words on, or as soon as it covers a
+shorter item, and at least a third of its words must be unchanged. Each value of the question
+must stand for one value of the document throughout, or it is another question built alike; different
+values must also stay different. The first word may
+differ, as its capital doesn't tell whether it is a name. Items of fewer than `window` words
+are too short to tell and match nothing.
+
+Built from Spark's own functions. Null texts and texts without words match nothing.
 """
 
 from __future__ import annotations
@@ -22,20 +26,32 @@ UNITS = (
     "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent", "cents", "dollars", "euros", "degrees",
 )
 _NAME, _NUMBER, _UNIT = "\x01", "\x02", "\x03"
+#: Placeholders sort before this, words after it.
+_LAST = "\x1f"
 
 
 def surface(text: Column) -> Column:
-    """The words of a text, a space apart, with names marked and numbers in one piece."""
-    marked = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:]\x20)(?=\p{Lu})", _NAME)
+    """The words of a text in one case, a space apart, with names marked and numbers in one piece."""
+    marked = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll}\p{N},;:]\s{1,4})", _NAME)
     whole = F.regexp_replace(marked, r"(?<=[0-9])[.,](?=[0-9])", "")
-    return F.trim(F.lower(F.regexp_replace(whole, rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}]+", " ")))
+    # by way of upper case, which writes some letters as two
+    return F.trim(F.lower(F.upper(F.regexp_replace(whole, rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}]+", " "))))
 
 
 def template(words: Column) -> Column:
-    """The same words with placeholders for names, numbers and units, one for one."""
-    named = F.regexp_replace(words, rf"{_NAME}[^ ]*", _NAME)
-    numbered = F.regexp_replace(named, r"(?<![^ ])[0-9][^ ]*", _NUMBER)
-    return F.regexp_replace(numbered, rf"(?<={_NUMBER} )({'|'.join(UNITS)})(?![^ ])", _UNIT)
+    """The same words with placeholders for numbers and units, one for one; names stay marked."""
+    numbered = F.regexp_replace(words, r"(?<![^ ])[0-9][^ ]*", _NUMBER)
+    return F.regexp_replace(numbered, rf"(?<={_NUMBER} ){_NAME}?({'|'.join(UNITS)})(?![^ ])", _UNIT)
+
+
+def _plain(words: Column) -> Column:
+    """Array of the words without the marks of names."""
+    return F.split(F.translate(words, _NAME, ""), " ")
+
+
+def _named(words: Column) -> Column:
+    """Array of the words with a placeholder for each name."""
+    return F.split(F.regexp_replace(words, rf"{_NAME}[^ ]*", _NAME), " ")
 
 
 def _windows(words: Column, size: int) -> Column:
@@ -44,54 +60,108 @@ def _windows(words: Column, size: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(size))))
 
 
-def _slots_agree(pairs: Column) -> Column:
-    """Whether an array of distinct (asked, found) pairs is one to one."""
-    return (F.size(F.array_distinct(F.transform(pairs, lambda p: p["asked"]))) == F.size(pairs)) & (
-        F.size(F.array_distinct(F.transform(pairs, lambda p: p["found"]))) == F.size(pairs)
+def _item_keys(window: int):
+    """Hashes by which the run of an item's words from a position on is found in documents."""
+
+    def keys(at: Column) -> Column:
+        asked, plain, shape = (F.slice(c, at + 1, F.lit(window)) for c in ("asked", "plain", "shape"))
+        telling = lambda words: F.size(F.filter(words, lambda w: w > _LAST)) * 2 > window
+        rest = F.slice("shape", 2, window - 1)
+        return F.array(
+            F.when((F.size("asked") >= window) & telling(plain), F.xxhash64(plain)),
+            F.when((F.size("asked") >= window) & F.array_contains(shape, _NAME) & telling(shape), F.xxhash64(shape)),
+        )
+
+    return keys
+
+
+def _contained(leaks: Column, words: Column, shape: Column, window: int, min_words: int) -> Column:
+    """Those of the places (item_id, shift, asked, shape) where a document's words hold the item."""
+
+    def compared(leak: Column) -> Column:
+        first, n = F.greatest(-leak["shift"], F.lit(0)), F.size(leak["asked"])
+        here, there = first + 1, first + leak["shift"] + 1
+        cells = F.arrays_zip(
+            F.slice(leak["asked"], here, n).alias("asked"), F.slice(leak["shape"], here, n).alias("kind"),
+            F.slice(words, there, n).alias("found"), F.slice(shape, there, n).alias("seen"),
+        )
+
+        def judged(c: Column, i: Column) -> Column:
+            free = (first + i == 0) & (c["kind"] > _LAST) & ((c["seen"] > _LAST) | (c["seen"] == _NAME))
+            mark = F.when(c["asked"] == c["found"], "=").when(free, "?").when((c["kind"] <= _LAST) & (c["kind"] == c["seen"]), "~").otherwise(".")
+            return F.struct(c["asked"].alias("asked"), c["found"].alias("found"), c["kind"].alias("kind"), mark.alias("mark"))
+
+        return F.struct(leak["item_id"].alias("item_id"), n.alias("n"), F.transform(cells, judged).alias("cells"))
+
+    def marked(leak: Column) -> Column:
+        marks = F.array_join(F.transform(leak["cells"], lambda c: c["mark"]), "")
+        return F.struct(leak["item_id"].alias("item_id"), leak["n"].alias("n"), leak["cells"].alias("cells"), marks.alias("marks"))
+
+    def covered(leak: Column) -> Column:
+        """Keep the words that lie in a run of at least `window` fitting ones."""
+        around = lambda i: F.substring(leak["marks"], F.greatest(i + 2 - window, F.lit(1)), F.least(i + window, F.lit(2 * window - 1)))
+        cells = F.filter(leak["cells"], lambda c, i: around(i).rlike(rf"[^.]{{{window}}}"))
+        return F.struct(leak["item_id"].alias("item_id"), leak["n"].alias("n"), leak["marks"].alias("marks"), cells.alias("cells"))
+
+    def holds(leak: Column) -> Column:
+        runs = F.regexp_count(leak["marks"], F.lit(rf"(?=[^.]{{{window}}})"))
+        same = F.size(F.filter(leak["cells"], lambda c: c["mark"] == "="))
+        long = (runs + window - 1 >= F.least(leak["n"], F.lit(min_words))) & (same * 3 >= F.size(leak["cells"]))
+        slots = F.filter(leak["cells"], lambda c: (c["kind"] <= _LAST) & (c["mark"] != "?"))
+        return F.when(leak["n"] < window, leak["marks"] == F.repeat(F.lit("="), leak["n"])).otherwise(long & _slots_agree(slots))
+
+    return F.filter(F.transform(F.transform(F.transform(leaks, compared), marked), covered), holds)
+
+
+def _slots_agree(slots: Column) -> Column:
+    """Whether each value asked for stands for one value found, and the other way round."""
+    n_distinct = lambda cells, *fields: F.size(F.array_distinct(F.transform(cells, lambda c: F.struct(*[c[f].alias(f) for f in fields]))))
+    return (n_distinct(slots, "kind", "asked") == n_distinct(slots, "kind", "asked", "found")) & (
+        n_distinct(slots, "kind", "found") == n_distinct(slots, "kind", "asked", "found")
     )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13) -> DataFrame:
     """One row per row of `docs`: doc (the row as a struct) and items, the ids it contains."""
     items = (
-        benchmark.select("item_id", surface(F.col("text")).alias("words"))
-        .select("item_id", F.split("words", " ").alias("asked"), F.split(template(F.col("words")), " ").alias("shape"))
+        benchmark.select("item_id", surface(F.col("text")).alias("words")).where("words != ''")
+        .select("item_id", _plain(F.col("words")).alias("asked"), template(F.col("words")).alias("typed"))
+        .select("item_id", "asked", _plain(F.col("typed")).alias("plain"), _named(F.col("typed")).alias("shape"))
+        .where(F.size("asked") >= window)
     )
+    short = [r.n for r in items.select(F.size("asked").alias("n")).where(F.col("n") < window).distinct().collect()]  # below `window`
+    places = F.sequence(F.lit(0), F.greatest(F.size("asked") - window, F.lit(0)))
     known = (
-        items.select("item_id", F.size("shape").alias("n_words"), "shape", F.posexplode(_windows(F.col("shape"), window)).alias("item_pos", "h"))
-        .where(F.size(F.filter(F.slice("shape", F.col("item_pos") + 1, F.lit(window)), lambda w: w > "\x1f")) * 2 > window)
-        .select("h", "item_id", "item_pos", "n_words")
+        items.select("item_id", F.posexplode(F.transform(places, _item_keys(window))).alias("item_pos", "keys"))
+        .select("item_id", "item_pos", F.explode("keys").alias("h")).where("h is not null").distinct()
+    )
+    texts = (
+        docs.select("doc_id", F.xxhash64("text").alias("body"), surface(F.col("text")).alias("words"))
+        .select("doc_id", "body", "words", template(F.col("words")).alias("typed"))
+    )
+    values = rf"(?<![^ ])[{_NUMBER}{_UNIT}]( [{_NUMBER}{_UNIT}]){{{window - 1}}}"
+    forms = texts.select(
+        "doc_id", "body", _plain(F.col("typed")).alias("plain"), F.when(F.contains("typed", F.lit(_NAME)), _named(F.col("typed"))).alias("shape"),
+        F.when(F.lit(bool(short)) | F.translate("typed", _NAME, "").rlike(values), _plain(F.col("words"))).alias("written"),
     )
-    passages = (
-        docs.select("doc_id", F.xxhash64("text").alias("body"), F.split(template(surface(F.col("text"))), " ").alias("shape"))
-        .select("doc_id", "body", F.posexplode(_windows(F.col("shape"), window)).alias("pos", "h"))
+    hashed = [_windows(F.col(c), window) for c in ("plain", "shape", "written")] + [_windows(F.col("written"), n) for n in short]
+    places = (
+        forms.select("doc_id", "body", F.explode(F.array(*hashed)).alias("hashes"))
+        .select("doc_id", "body", F.posexplode("hashes").alias("pos", "h"))
         .join(known, "h")
-        .groupBy("doc_id", "body", "item_id", "n_words", (F.col("pos") - F.col("item_pos")).alias("shift"))
-        .agg(F.countDistinct("item_pos").alias("n"), F.min("item_pos").alias("first"), F.max("item_pos").alias("last"))
-        .where(F.col("n") + window - 1 >= F.least("n_words", F.lit(min_words)))
+        .select("doc_id", "body", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift")).distinct()
     )
     leaks = (
-        passages.join(items, "item_id")
-        .groupBy("doc_id", "body")
-        .agg(F.collect_list(F.struct(
-            "item_id", (F.col("first") + F.col("shift")).alias("at"),
-            F.slice("asked", F.col("first") + 1, F.col("last") - F.col("first") + window).alias("asked"),
-            F.slice("shape", F.col("first") + 1, F.col("last") - F.col("first") + window).alias("shape"),
-        )).alias("leaks"))
+        places.join(items, "item_id")
+        .groupBy("doc_id", "body").agg(F.collect_list(F.struct("item_id", "shift", "asked", "shape")).alias("leaks"))
         .toDF("leak_id", "leak_body", "leaks")
     )
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("body"))
     joined = rows.join(leaks, F.col("doc.doc_id").eqNullSafe(F.col("leak_id")) & (F.col("body") == F.col("leak_body")), "left")
-    words = joined.select("doc", "leaks", F.when(F.col("leaks").isNotNull(), F.split(surface(F.col("doc.text")), " ")).alias("words"))
-
-    def consistent(leak: Column) -> Column:
-        found = F.slice(F.col("words"), leak["at"] + 1, F.size(leak["asked"]))
-        filled = F.arrays_zip(leak["shape"].alias("kind"), leak["asked"].alias("asked"), found.alias("found"))
-        slots = F.filter(filled, lambda w: w["kind"] <= "\x1f")
-        return _slots_agree(F.array_distinct(slots))
-
-    hits = F.transform(F.filter("leaks", consistent), lambda leak: leak["item_id"])
-    return words.select("doc", F.coalesce(F.array_sort(F.array_distinct(hits)), F.array().cast("array<long>")).alias("items"))
+    words = joined.select("doc", "leaks", F.when(F.col("leaks").isNotNull(), surface(F.col("doc.text"))).alias("words"))
+    both = words.select("doc", "leaks", _plain(F.col("words")).alias("words"), _named(template(F.col("words"))).alias("shape"))
+    hits = F.transform(_contained(F.col("leaks"), F.col("words"), F.col("shape"), window, min_words), lambda leak: leak["item_id"])
+    return both.select("doc", F.coalesce(F.array_sort(F.array_distinct(hits)), F.array().cast("array<long>")).alias("items"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13) -> DataFrame:
