@@ -3,7 +3,8 @@
 Texts become templates: words in one case without punctuation, with typed placeholders for
 numbers, for units after a number and for names (capitalised words inside a sentence). Each run
 of `window` template words is hashed twice, with names as placeholders and as plain words, so
-that a copy is found in any case. Runs of mostly placeholders are left out.
+that a copy is found in any case. Runs of nothing but numbers and units are hashed as they are
+written.
 
 A hash shared with a benchmark item says where the item would lie in the document. There it is
 compared word by word: a passage counts from `min_words` words on, or as soon as it covers a
@@ -65,11 +66,13 @@ def _item_keys(window: int):
 
     def keys(at: Column) -> Column:
         asked, plain, shape = (F.slice(c, at + 1, F.lit(window)) for c in ("asked", "plain", "shape"))
-        telling = lambda words: F.size(F.filter(words, lambda w: w > _LAST)) * 2 > window
+        telling = lambda words: F.array_max(words) > _LAST
         rest = F.slice("shape", 2, window - 1)
         return F.array(
-            F.when((F.size("asked") >= window) & telling(plain), F.xxhash64(plain)),
+            F.when((F.size("asked") >= window) & telling(plain), F.xxhash64(plain)).otherwise(F.xxhash64(asked)),
             F.when((F.size("asked") >= window) & F.array_contains(shape, _NAME) & telling(shape), F.xxhash64(shape)),
+            # behind other text, the first word may pass for a name
+            F.when((F.size("asked") >= window) & (at == 0) & telling(rest), F.xxhash64(F.concat(F.array(F.lit(_NAME)), rest))),
         )
 
     return keys
