@@ -12,7 +12,7 @@ shorter item, and at least a third of its words must be unchanged. Each value of
 must stand for one value of the document throughout, or it is another question built alike; different
 values must also stay different. The first word may
 differ, as its capital doesn't tell whether it is a name. Items of fewer than `window` words
-are too short to tell and match nothing.
+must occur word for word.
 
 Built from Spark's own functions. Null texts and texts without words match nothing.
 """
@@ -130,7 +130,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words
         benchmark.select("item_id", surface(F.col("text")).alias("words")).where("words != ''")
         .select("item_id", _plain(F.col("words")).alias("asked"), template(F.col("words")).alias("typed"))
         .select("item_id", "asked", _plain(F.col("typed")).alias("plain"), _named(F.col("typed")).alias("shape"))
-        .where(F.size("asked") >= window)
     )
     short = [r.n for r in items.select(F.size("asked").alias("n")).where(F.col("n") < window).distinct().collect()]  # below `window`
     places = F.sequence(F.lit(0), F.greatest(F.size("asked") - window, F.lit(0)))
