@@ -9,8 +9,8 @@ written.
 A hash shared with a benchmark item says where the item would lie in the document. There it is
 compared word by word: a passage counts from `min_words` words on, or as soon as it covers a
 shorter item, and at least a third of its words must be unchanged. Each value of the question
-must stand for one value of the document throughout, or it is another question built alike; different
-values must also stay different. The first word may
+must stand for one value of the document throughout, or it is another question built alike; two
+names must also stay different, while numbers and units may become equal. The first word may
 differ, as its capital doesn't tell whether it is a name. Items of fewer than `window` words
 must occur word for word.
 
@@ -117,10 +117,11 @@ def _contained(leaks: Column, words: Column, shape: Column, window: int, min_wor
 
 
 def _slots_agree(slots: Column) -> Column:
-    """Whether each value asked for stands for one value found, and the other way round."""
+    """Whether each value asked for stands for one value found, and each name found for one name."""
     n_distinct = lambda cells, *fields: F.size(F.array_distinct(F.transform(cells, lambda c: F.struct(*[c[f].alias(f) for f in fields]))))
+    names = F.filter(slots, lambda c: c["kind"] == _NAME)
     return (n_distinct(slots, "kind", "asked") == n_distinct(slots, "kind", "asked", "found")) & (
-        n_distinct(slots, "kind", "found") == n_distinct(slots, "kind", "asked", "found")
+        n_distinct(names, "found") == n_distinct(names, "asked", "found")
     )
 
 
