@@ -5,7 +5,8 @@ long hexadecimal runs. Beside them, candidate strings (runs of letters, digits a
 are scanned with a sliding window: the window's character counts are kept up to date as it
 moves by one character, which gives its Shannon entropy at every place. Each character class
 has its own threshold, since 16 symbols can't reach the entropy of 64. Candidates on the
-allow-list (addresses, checksums of packages, UUIDs, alphabets and obvious examples) are left out.
+allow-list (addresses, checksums of packages, UUIDs, alphabets and obvious examples) are left out,
+and so are random-looking spans that lie wholly inside one of a known format.
 
 Everything is built from Spark's own functions. Spans count characters from 0, end excluded.
 A null text is empty and has no spans.
@@ -36,9 +37,6 @@ ALLOWED = (
 )
 ALLOWED_BEFORE = r"(?i)(://[^\s\"'<>]*|sha(1|224|256|384|512)[-:= ]+)$"
 
-#: Spans of known formats already cover a candidate that looks like this, or that follows this.
-_COVERED = r"[0-9a-f]{16}|AKIA|(?i:password|passwd|secret|token|api_?key)="
-_COVERED_BEFORE = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?$"""
 _BLOCK = 256
 
 
@@ -120,7 +118,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         allowed = before.rlike(ALLOWED_BEFORE)
         for pattern in ALLOWED:
             allowed = allowed | value.rlike(pattern)
-        return mixed & ~allowed & ~value.rlike(_COVERED) & ~before.rlike(_COVERED_BEFORE)
+        return mixed & ~allowed
 
     kinds = {
         "assign": F.filter("assign", lambda c: F.length(F.regexp_extract(c["value"], ASSIGN, 2)) >= 12),
@@ -134,5 +132,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         row = lambda s: F.struct(s["start"].cast("int").alias("start"), F.lit(rank).alias("rank"), s["end"].cast("int").alias("end"))
         return F.coalesce(F.transform(spans, row), none)
 
-    listed = [ranked(rank, spans) for rank, spans in enumerate(kinds.values())]
-    return placed.select("doc_id", F.sort_array(F.concat(*listed)).alias("spans"))
+    *known, random = [ranked(rank, spans) for rank, spans in enumerate(kinds.values())]
+    listed = placed.select("doc_id", F.concat(*known).alias("known"), random.alias("random"))
+    inside = lambda r: F.exists("known", lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"]))
+    return listed.select("doc_id", F.sort_array(F.concat("known", F.filter("random", lambda r: ~inside(r)))).alias("spans"))
