@@ -5,8 +5,9 @@ long hexadecimal runs. Beside them, candidate strings (runs of letters, digits a
 are scanned with a sliding window: the window's character counts are kept up to date as it
 moves by one character, which gives its Shannon entropy at every place. Each character class
 has its own threshold, since 16 symbols can't reach the entropy of 64. Candidates on the
-allow-list (addresses, checksums of packages, UUIDs, alphabets and obvious examples) are left out,
-and so are random-looking spans that lie wholly inside one of a known format.
+allow-list (checksums of packages, UUIDs, alphabets and obvious examples) are left out, and so are
+random-looking spans that lie wholly inside one of a known format. Of an address, the host and
+parts made of words and numbers are blanked; the rest is scanned like any text.
 
 Everything is built from Spark's own functions. Spans count characters from 0, end excluded.
 A null text is empty and has no spans.
@@ -30,12 +31,17 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Least entropy in bits per character of a suspicious window, for hexadecimal and for other candidates.
 HEX_BITS, MIXED_BITS = 2.9, 3.75
 ALLOWED = (
-    r"^//",
     r"(?i)^sha(1|224|256|384|512)[-_=]",
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"(?i)example|sample|dummy|placeholder|0123456789|abcdefgh|x{8}",
 )
-ALLOWED_BEFORE = r"(?i)(://[^\s\"'<>]*|sha(1|224|256|384|512)[-:= ]+)$"
+ALLOWED_BEFORE = r"(?i)sha(1|224|256|384|512)[-:= ]+$"
+
+#: What stands before a candidate inside an address, inside its host or login, and inside its query.
+_ADDRESS, _AUTHORITY, _QUERY = r"://[^\s\"'<>]*$", r"://[^\s\"'<>/?#]*$", r"://[^\s\"'<>]*[?#][^\s\"'<>]*$"
+_LOGIN_AFTER = r"^[^\s\"'<>/?#]*@"
+_MIXED_PART = r"[A-Za-z][0-9]|[0-9][A-Za-z]"
+_UUID_PART = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}/?$"
 
 _BLOCK = 256
 
@@ -60,7 +66,7 @@ def _entropy_spans(value: Column, offset: Column) -> Column:
     the sum of n * log2(n) by the two counts that changed. Overlapping windows become one span.
     """
     codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.ascii(c))
-    least = F.when(value.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    least = F.when(value.rlike("^/*[0-9A-Fa-f]+/*$"), HEX_BITS).otherwise(MIXED_BITS)
     n_log_n = F.array(*[F.lit(n * log2(n) if n else 0.0) for n in range(WINDOW + 2)])
 
     def moves(i: Column) -> Column:
@@ -88,19 +94,34 @@ def _entropy_spans(value: Column, offset: Column) -> Column:
 
 
 def _located(matches: Column, pieces: Column) -> Column:
-    """Array of (start, end, value, before) from a pattern's matches and the text between them."""
+    """Array of (start, end, value, before, after) from a pattern's matches and the text between them."""
     gaps = F.slice(pieces, F.lit(1), F.size(matches))
     ends = running_total(F.zip_with(gaps, matches, lambda g, m: F.length(g) + F.length(m)))
-    parts = F.arrays_zip(matches.alias("value"), ends.alias("end"), gaps.alias("gap"))
+    parts = F.arrays_zip(matches.alias("value"), ends.alias("end"), gaps.alias("gap"), F.slice(pieces, F.lit(2), F.size(matches)).alias("next"))
     return F.transform(
         parts,
         lambda p: F.struct(
             (p["end"] - F.length(p["value"])).alias("start"), p["end"].alias("end"), p["value"].alias("value"),
-            F.substring(p["gap"], -200, 200).alias("before"),
+            F.substring(p["gap"], -200, 200).alias("before"), F.substring(p["next"], 1, 200).alias("after"),
         ),
     )
 
 
+def _without_harmless_parts(c: Column) -> Column:
+    """A candidate whose harmless address parts are overwritten with slashes, at the same length."""
+    value, before = c["value"], c["before"]
+    starts = value.startswith("//")
+    authority = starts | before.rlike(_AUTHORITY)
+    login = authority & ~F.substring(value, 3, 1 << 30).contains("/") & c["after"].rlike(_LOGIN_AFTER)
+    blank = lambda part: F.repeat(F.lit("/"), F.length(part))
+    host = F.when(authority & ~login, F.regexp_extract(value, "^/*[^/]*", 0)).otherwise("")
+    rest = F.substring(value, F.length(host) + 1, F.length(value))
+    # a slash ends a part of the path, but may belong to a value of the query
+    parts = F.when(login | before.rlike(_QUERY), F.split(rest, "(?<==)")).otherwise(F.split(rest, "(?<=/)"))
+    kept = F.transform(parts, lambda p: F.when(p.rlike(_MIXED_PART) & ~p.rlike(_UUID_PART), p).otherwise(blank(p)))
+    return F.when(starts | before.rlike(_ADDRESS), F.concat(blank(host), F.array_join(kept, ""))).otherwise(value)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """One row per row of `docs`: doc_id and spans, an array of (start, rank, end) in order.
 
@@ -112,6 +133,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     cut = found.select("doc_id", *patterns, *[F.when(F.size(k) > 0, F.split("text", p, -1)).alias(f"{k}_gaps") for k, p in patterns.items()])
     placed = cut.select("doc_id", *[F.when(F.size(k) > 0, _located(F.col(k), F.col(f"{k}_gaps"))).alias(k) for k in patterns])
 
+    def scanned(c: Column) -> Column:
+        return F.struct(c["start"].alias("start"), _without_harmless_parts(c).alias("value"), c["before"].alias("before"))
+
     def suspicious(c: Column) -> Column:
         value, before = c["value"], c["before"]
         mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
@@ -124,7 +148,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "assign": F.filter("assign", lambda c: F.length(F.regexp_extract(c["value"], ASSIGN, 2)) >= 12),
         "access": F.col("access"),
         "hex": F.col("hex"),
-        "entropy": F.flatten(F.transform(F.filter("entropy", suspicious), lambda c: _entropy_spans(c["value"], c["start"]))),
+        "entropy": F.flatten(F.transform(F.filter(F.transform("entropy", scanned), suspicious), lambda c: _entropy_spans(c["value"], c["start"]))),
     }
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
 
