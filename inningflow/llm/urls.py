@@ -7,9 +7,10 @@ character is compared with a threshold calibrated on labelled addresses the mode
 
 The models learn from addresses that the rules decide, at most `sample_rows` of each kind (those
 with the smallest hashes), so they stay small enough to send to every executor; every address
-of the table is judged. A null address, or one without "://", has an empty host and path, a
-difference of zero, and is judged by the threshold like any other. With no labelled addresses
-of one kind the difference is zero throughout and everything is allowed.
+of the table is judged. They read all that follows the scheme, query and fragment included, or
+the whole text where there is no "://"; such a text has an empty host and path for the rules. A
+null address has a difference of zero and is judged by the threshold like any other. With no
+labelled addresses of one kind the difference is zero throughout and everything is allowed.
 """
 
 from __future__ import annotations
@@ -52,6 +53,12 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def spelling_of(url: Column) -> Column:
+    """The address without its scheme, its host in lower case."""
+    part = lambda group: F.regexp_extract(url, r"(?s)^(?:.*?://)?([^/?#]*)(.*)", group)
+    return F.coalesce(F.concat(_ascii_lower(part(1)), part(2)), F.lit(""))
+
+
 def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """Struct (site, verdict) of the longest rule for the host or a parent domain, or null."""
     found = F.lit(None)
@@ -133,8 +140,8 @@ def judge(pages: DataFrame, rules: list[Rule], order: int = 4, sample_rows: int
     zero, where both models find an address equally likely. A tenth of the labelled addresses,
     picked by hash, is held out.
     """
-    parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    ruled = parts.select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("fit"), F.concat("host", "path").alias("address"))
+    parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), spelling_of(F.col("url")).alias("address"))
+    ruled = parts.select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("fit"))
     labelled = ruled.where("fit is not null").select("fit.verdict", "address").distinct()
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "address"), F.lit(10)) == 0
     models = fit_models(labelled.where(~held_out), order, sample_rows)

@@ -75,10 +75,13 @@ def test_spelling_decides_where_no_rule_does(spark):
     good = [f"https://{a}{b}.good.org/news/{a}" for a in ("city", "river", "school", "garden", "music") for b in ("news", "club", "guide", "museum")]
     bad = [f"https://x{i * 7919 % 9973}zq.spam.com/win{i}/{i}" for i in range(120)]
     rules = [urls.Rule("good.org/", "allow"), urls.Rule("spam.com/", "block")]
-    new = ["https://rivermuseum.net/news/river", "https://x4242zq.net/win17/17"]
+    new = [
+        "https://rivermuseum.net/news/river", "https://x4242zq.net/win17/17",
+        "https://rivermuseum.net/news/river?x4242zq.spam.com/win17/17&x1717zq.spam.com/win42/42", "x4242zq.net/win17/17", "rivermuseum.net/news/river",
+    ]
     pages = spark.createDataFrame(list(enumerate(new + good + bad)), "page_id long, url string")
     found = {r.page_id: r.verdict for r in urls.judge(pages, rules).where("rule is null").collect()}
-    assert found == {0: "allow", 1: "block"}
+    assert found == {0: "allow", 1: "block", 2: "block", 3: "block", 4: "allow"}
     assert urls.judge(pages.limit(0), rules).count() == 0
 
 
