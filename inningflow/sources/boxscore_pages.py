@@ -8,87 +8,76 @@ innings in its header row and the away, then home, rows in its body.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inningflow.functions import html as H
+from inningflow.functions.markup import Element, Scan, text
 
-_LINESCORE_OPEN = r"(?is)" + H.open_tag_with_exact_class("table", "Table Table--align-center")
-_LINESCORE = _LINESCORE_OPEN + r"(.*?)</table\s*>"
+_PAGE = Scan(
+    Element("h2", "ScoreCell__TeamName"),
+    Element("div", "Gamestrip__Record"),
+    Element("div", "Gamestrip__Score"),
+    Element("table", classes="Table Table--align-center"),
+)
+_TABLE = Scan(*map(Element, ("thead", "tbody", "tr", "th", "td")))
+_TEXTS = "struct<names: array<string>, records: array<string>, scores: array<string>, has_table: boolean, innings: array<string>, away_cells: array<string>, home_cells: array<string>>"
+_LIST = pa.list_(pa.string())
+_TEXTS_ARROW = pa.struct({"names": _LIST, "records": _LIST, "scores": _LIST, "has_table": pa.bool_(), "innings": _LIST, "away_cells": _LIST, "home_cells": _LIST})
 
 
-def _record(records: Column, i: int) -> Column:
-    rec = F.try_element_at(records, F.lit(i))
-    return F.when(rec.isNull(), F.lit("")).otherwise(F.substring_index(H.trimmed_text(rec), ",", 1))
+def _linescore(table: str) -> dict:
+    """Texts of the header cells and of the first two body rows' cells; null without two rows."""
+    heads, bodies, rows, *cells = _TABLE.spans(table)
+    inside = lambda spans, outer: [s for o in outer[:1] for s in spans if o[0] <= s[0] and s[1] <= o[1]]
+    texts = lambda spans, row: [text(table[a:b]) for a, b in inside(spans, [row])]
+    header, body = inside(rows, heads)[:1], inside(rows, bodies)[:2]
+    away, home = [texts(cells[1], row) for row in body] if len(body) == 2 else (None, None)
+    return {"innings": [x for row in header for x in texts(cells[0], row)], "away_cells": away, "home_cells": home}
 
 
-def _score(scores: Column, i: int) -> Column:
-    digits = F.regexp_replace(H.text_of(F.try_element_at(scores, F.lit(i))), r"[^0-9]", "")
-    return F.when(F.length(digits) > 0, digits.try_cast("int"))
+def read_page(page: str) -> dict:
+    """Texts of a page's team names, records, scores and linescore."""
+    names, records, scores, tables = _PAGE.markups(page)
+    texts = {k: [text(x) for x in v] for k, v in (("names", names), ("records", records), ("scores", scores))}
+    return texts | {"has_table": bool(tables)} | _linescore(tables[0] if tables else "")
+
+
+def _texts(pages: pa.Array) -> pa.Array:
+    return pa.array((read_page(page.as_py() or "") for page in pages), _TEXTS_ARROW)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Every page with its extracted columns; `n_team_names < 2` marks a page that yields no game.
+    """Every page with its extracted columns, each page scanned once; `n_team_names < 2` marks a page that yields no game.
 
-    The work is staged in successive projections so each regular expression runs once per
-    page: Catalyst keeps projections apart when merging them would repeat costly expressions.
+    `away_cell` and `home_cell` are the first-inning cells as written, both null unless the page has
+    both; `away_1st` and `home_1st` are their runs, 0 for anything but digits.
     """
-    keys = ["page_id", "game_id", "requested_date", "fetched_at"]
-    page = F.col("page")
-    s1 = pages.select(*keys, H.without_comments("html").alias("page")).select(
-        *keys,
-        H.element_inners(page, "h2", "ScoreCell__TeamName").alias("names"),
-        H.element_inners(page, "div", "Gamestrip__Record").alias("records"),
-        H.element_inners(page, "div", "Gamestrip__Score").alias("scores"),
-        page.rlike(_LINESCORE_OPEN).alias("has_table"),
-        F.regexp_extract(page, _LINESCORE, 1).alias("table"),
-    )
-    s2 = s1.select(
-        *keys,
-        "names",
-        "records",
-        "scores",
-        "has_table",
-        H.first_inner(H.first_inner("table", "thead"), "tr").alias("header_row"),
-        H.inners(H.first_inner("table", "tbody"), "tr").alias("body_rows"),
-    )
-    s3 = s2.select(
-        *keys,
-        "names",
-        "records",
-        "scores",
-        "has_table",
-        F.array_position(F.transform(H.inners("header_row", "th"), H.trimmed_text), "1").cast("int").alias("first_idx"),
-        F.size("body_rows").alias("n_body_rows"),
-        F.transform(H.inners(F.try_element_at("body_rows", F.lit(1)), "td"), H.trimmed_text).alias("away_cells"),
-        F.transform(H.inners(F.try_element_at("body_rows", F.lit(2)), "td"), H.trimmed_text).alias("home_cells"),
-    )
-    idx = F.col("first_idx")
-    readable = (
-        F.col("has_table")
-        & (idx > 0)
-        & (F.col("n_body_rows") >= 2)
-        & (F.size("away_cells") >= idx)
-        & (F.size("home_cells") >= idx)
-    )
-
-    def runs(cells: str) -> Column:
-        cell = F.try_element_at(F.col(cells), idx)
-        return F.when(readable & cell.rlike(r"^[0-9]+$"), cell.try_cast("int")).otherwise(F.lit(0))
-
-    names = F.col("names")
-    return s3.select(
-        *keys,
-        F.size(names).alias("n_team_names"),
-        H.trimmed_text(F.try_element_at(names, F.lit(1))).alias("away_team"),
-        H.trimmed_text(F.try_element_at(names, F.lit(2))).alias("home_team"),
-        _record(F.col("records"), 1).alias("away_record"),
-        _record(F.col("records"), 2).alias("home_record"),
-        F.when(F.col("has_table"), _score(F.col("scores"), 1)).alias("away_score"),
-        F.when(F.col("has_table"), _score(F.col("scores"), 2)).alias("home_score"),
-        runs("away_cells").alias("away_1st"),
-        runs("home_cells").alias("home_1st"),
+    at = F.array_position("t.innings", "1").cast("int")
+    cell = lambda side: F.when(at > 0, F.get(F.col(f"t.{side}_cells"), at - 1))
+    nth = lambda what, i: F.get(F.col(f"t.{what}"), F.lit(i))
+
+    def score(i: int) -> Column:
+        digits = F.regexp_replace(nth("scores", i), r"[^0-9]", "")
+        return F.when(F.col("t.has_table"), digits.try_cast("int"))
+
+    def runs(side: str) -> Column:
+        return F.when(F.col(f"{side}_cell").rlike(r"^[0-9]+$"), F.coalesce(F.col(f"{side}_cell").try_cast("int"), F.lit(0))).otherwise(F.lit(0))
+
+    read = pages.select("page_id", "game_id", "requested_date", "fetched_at", F.arrow_udf(_texts, _TEXTS).asNondeterministic()("html").alias("t")).select(
+        "page_id",
+        "game_id",
+        "requested_date",
+        "fetched_at",
+        F.size("t.names").alias("n_team_names"),
+        nth("names", 0).alias("away_team"),
+        nth("names", 1).alias("home_team"),
+        *[F.coalesce(F.substring_index(nth("records", i), ",", 1), F.lit("")).alias(f"{side}_record") for i, side in enumerate(("away", "home"))],
+        score(0).alias("away_score"),
+        score(1).alias("home_score"),
+        *[F.when(cell("away").isNotNull() & cell("home").isNotNull(), cell(side)).alias(f"{side}_cell") for side in ("away", "home")],
     )
+    return read.select("*", runs("away").alias("away_1st"), runs("home").alias("home_1st"))
 
 
 BOXSCORE_COLUMNS = [

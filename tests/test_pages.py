@@ -8,6 +8,7 @@ import pytest
 from inningflow.sources.boxscore_pages import accepted, parse_pages, rejected
 from inningflow.sources.odds_feed import with_events
 from inningflow.sources.prop_pages import extract_prop_quotes
+from inningflow.functions.markup import Element, Scan, text
 from inningflow.functions.numbers import text_int
 
 NOW = dt.datetime(2026, 5, 1, 18)
@@ -61,6 +62,25 @@ def test_untidy_markup(spark):
     assert read(spark, pages) == [("San José – A", *expected[1:]), expected, expected, expected]
 
 
+def test_nested_markup(spark):
+    good = score_page(["San Owls", "Bay Rays"], ["7-12", "9-1"], [4, 2], [[1, 0], [0, 2]])
+    expected = ("San Owls", "Bay Rays", "7-12", "9-1", 4, 2, 1, 0)
+    pages = [
+        good.replace(">4<", "><div><div><div></div>4</div></div><"),
+        good.replace("<h2 class", '<h2 title="a>b" data-class=\'class="c"\' class').replace("<td>", "<td a='>' b><div><div></div></div>"),
+        good.replace(">7-12<", "><div>7-<div>1</div></div>2<").replace("<table", "<script>'<table class=\"Table Table--align-center\">'</script><table"),
+        good.replace("</tbody></table>", ""),
+    ]
+    assert read(spark, pages) == [expected] * len(pages)
+
+
+def test_scans_find_nested_and_unclosed_elements():
+    scan = Scan(Element("div", "x"), Element("p", classes="a b"))
+    page = '<DIV id=1 class="y x"><div>1</div><div class=x>2</div>3</div><p class="a b">4</p><p class="b a">5</p><div class="x">6<div class="xx">7'
+    assert scan.markups(page) == [['<div>1</div><div class=x>2</div>3', "2", '6<div class="xx">7'], ["4"]]
+    assert scan.markups("") == [[], []] and text(" <b>A&amp;B</b><!-- > -->&nbsp;1 < 2 ") == "A&B\xa01 < 2"
+
+
 def test_built_prop_quotes_come_back(spark):
     def row(title, matchup, books):
         cells = "".join(
