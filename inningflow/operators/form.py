@@ -77,6 +77,34 @@ def team_profiles(typed: DataFrame) -> DataFrame:
     )
 
 
+def profiles_before(games: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every game with its teams' profiles as they stood before its day, and its own label.
+
+    A profile covers the team's played games in the same role dated before both the game and
+    `as_of`: how many, their label rate and the team's own mean first-inning runs. Without any, the
+    count is 0 and the means are null. `yrfi` is null for games not played or not before `as_of`.
+
+    Games are summed per team, role and day, and running sums of the earlier days are joined back,
+    so no window holds more than a row per day and results of a day never reach its own features.
+    """
+    final = F.col("is_played") & (F.col("game_date") < F.lit(as_of))
+    out = games
+    for role in ("away", "home"):
+        earlier = Window.partitionBy(f"{role}_team").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+        days = games.groupBy(f"{role}_team", "game_date").agg(
+            F.count_if(final).alias("n"), F.sum(F.when(final, F.col("yrfi"))).alias("runs"), F.sum(F.when(final, F.col(f"{role}_1st"))).alias("first")
+        )
+        n = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+        sums = days.select(
+            f"{role}_team", "game_date", n.alias(f"{role}_games"),
+            F.try_divide(F.sum("runs").over(earlier), n).alias(f"{role}_yrfi_rate"),
+            F.try_divide(F.sum("first").over(earlier), n).alias(f"{role}_avg_1st"),
+        )
+        out = out.join(sums, [f"{role}_team", "game_date"], "left")
+    features = [f"{role}_{what}" for role in ("away", "home") for what in ("games", "yrfi_rate", "avg_1st")]
+    return out.select("game_id", "game_date", "away_team", "home_team", *features, F.when(final, F.col("yrfi")).alias("yrfi"))
+
+
 def team_form_as_of(typed: DataFrame, as_of: dt.date, n: int = 10, min_periods: int = 3) -> DataFrame:
     """Each team's form per role over its last `n` games before `as_of`.
 

@@ -116,6 +116,39 @@ def unplayed_labelled_games(typed: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+COMPARED = ["away_score", "home_score", "away_1st", "home_1st"]
+
+
+def latest_per_game(typed: DataFrame) -> DataFrame:
+    """The row with the largest ingest_seq per game_id."""
+    return latest_per_matchup(typed, ["game_id"])
+
+
+def reconcile(stored: DataFrame, landed: DataFrame, as_of: dt.date) -> DataFrame:
+    """Games before `as_of` whose stored row disagrees with what landed, and how.
+
+    Both sides have one row per game_id. `status` is the first that holds: missing (only landed),
+    unlanded (only stored), late_result (only the landed row is played), no_final_page (only the
+    stored one is), changed (a score or first-inning runs differ). Other games have no row.
+    """
+    side = lambda df, who: df.select("game_id", F.struct("game_date", "away_team", "home_team", "is_played", *COMPARED).alias(who))
+    both = side(stored, "stored").join(side(landed, "landed"), "game_id", "full")
+    differ = [~F.col(f"stored.{c}").eqNullSafe(F.col(f"landed.{c}")) for c in COMPARED]
+    status = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("landed").isNull(), "unlanded")
+        .when(F.col("landed.is_played") & ~F.col("stored.is_played"), "late_result")
+        .when(F.col("stored.is_played") & ~F.col("landed.is_played"), "no_final_page")
+        .when(differ[0] | differ[1] | differ[2] | differ[3], "changed")
+    )
+    shown = F.coalesce("landed", "stored")
+    out = both.select(
+        "game_id", *[shown[c].alias(c) for c in ("game_date", "away_team", "home_team")], status.alias("status"),
+        *[F.col(f"{who}.{c}").alias(f"{who}_{c}") for who in ("stored", "landed") for c in COMPARED],
+    )
+    return out.filter(F.col("status").isNotNull() & (F.col("game_date") < F.lit(as_of)))
+
+
 def slate_or_latest(games: DataFrame, as_of: dt.date) -> DataFrame:
     """That day's rows; if it has none, the rows of the table's latest date (even a later one).
 

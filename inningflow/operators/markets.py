@@ -44,7 +44,7 @@ def pick_book_lines(payloads: DataFrame, bookmakers: DataFrame) -> DataFrame:
     row. Later (market_pos, outcome_pos) entries win when an outcome repeats. The priority
     map is one row (an aggregate without grouping), so broadcasting it is always safe.
     """
-    needed = ["payload_id", "requested_date", "league", "body", "events", "is_valid"]
+    needed = ["payload_id", "requested_date", "league", "snapshot_at", "fetched_at", "body", "events", "is_valid"]
     events = event_rows(
         payloads.filter(F.col("odds_format") == "decimal").select(*[c for c in needed if c in payloads.columns])
     )
@@ -60,7 +60,10 @@ def pick_book_lines(payloads: DataFrame, bookmakers: DataFrame) -> DataFrame:
         "payload_id",
         "requested_date",
         "league",
+        snapshot_time().alias("snapshot_time"),
+        "fetched_at",
         "event_pos",
+        F.col("event.id").alias("event_id"),
         F.col("event.home_team").alias("home_team"),
         F.col("event.away_team").alias("away_team"),
         iso_to_utc(F.col("event.commence_time")).alias("commence_time"),
@@ -85,6 +88,10 @@ def pick_book_lines(payloads: DataFrame, bookmakers: DataFrame) -> DataFrame:
         "payload_id",
         "requested_date",
         "league",
+        "snapshot_time",
+        "fetched_at",
+        "event_id",
+        "commence_time",
         F.col("event_pos").cast("int").alias("event_pos"),
         utc_date("commence_time").alias("game_date"),
         "home_team",
@@ -102,7 +109,7 @@ def pick_book_lines(payloads: DataFrame, bookmakers: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_time(payloads: DataFrame) -> Column:
+def snapshot_time() -> Column:
     """The moment a response describes: its snapshot time, or its fetch time for live odds."""
     return F.coalesce(F.col("snapshot_at"), F.col("fetched_at"))
 
@@ -115,8 +122,7 @@ def odds_snapshot_as_of(payloads: DataFrame, as_of: dt.date, cutoff: str = "16:0
     then the largest payload_id. Responses whose body does not parse are never chosen.
     """
     valid = with_events(payloads.filter(F.col("odds_format") == "decimal")).filter("is_valid")
-    s = snapshot_time(valid)
-    cands = valid.select("league", "requested_date", "payload_id", "fetched_at", "kind", s.alias("snapshot_time"))
+    cands = valid.select("league", "requested_date", "payload_id", "fetched_at", "kind", snapshot_time().alias("snapshot_time"))
     limit_ok = (F.col("requested_date") > F.lit(as_of)) | (
         F.col("snapshot_time") <= at_utc_time("requested_date", cutoff)
     )

@@ -45,7 +45,8 @@ def missing_odds_dates(
 
 def attach_scores(odds: DataFrame, typed_games: DataFrame) -> DataFrame:
     """Every odds line once, names normalised, with records and scores of the latest game row
-    under the same normalised key. `has_game` tells a key match from a match with null scores."""
+    under the same normalised key. `has_game` tells a key match from a match with null scores.
+    Other columns of `odds` stay."""
     lines = odds.withColumn("home_team", normalise_team("home_team")).withColumn(
         "away_team", normalise_team("away_team")
     )
@@ -60,7 +61,7 @@ def attach_scores(odds: DataFrame, typed_games: DataFrame) -> DataFrame:
         F.lit(True).alias("has_game"),
     )
     return lines.join(scores, ["game_date", "away_team", "home_team"], "left").select(
-        *ODDS_COLUMNS,
+        *odds.columns,
         "away_record",
         "away_score",
         "home_record",

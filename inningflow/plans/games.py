@@ -16,7 +16,7 @@ from inningflow.functions.numbers import yrfi_flag
 from inningflow.functions.text import normalise_team
 from inningflow.operators import form, games
 from inningflow.sources import store
-from inningflow.sources.boxscore_pages import accepted, parse_pages, rejected
+from inningflow.sources.boxscore_pages import accepted, latest_pages, parse_pages, rejected
 from inningflow.sources.scoreboards import scoreboard_game_ids as _game_ids
 from inningflow.sources.tables import read_table, spread
 
@@ -140,14 +140,6 @@ def late_scoring_corrections(
     )
 
 
-def latest_pages(extracted: DataFrame) -> DataFrame:
-    """Newest extracted page per game, by fetch time then page id."""
-    others = [c for c in extracted.columns if c != "game_id"]
-    return extracted.groupBy("game_id").agg(
-        F.max_by(F.struct(*others), F.struct("fetched_at", "page_id")).alias("p")
-    ).select("game_id", "p.*")
-
-
 GAME_COLUMNS = [
     "game_id",
     "game_date",
@@ -250,6 +242,18 @@ def ingest_boxscores_range(
     return store.write_and_reload(refreshed_games(spark, tables_dir, start, end, existing=before), path)
 
 
+def point_in_time_features(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
+    """One feature table for training and scoring alike: each game's team profiles as they stood
+    before its day, the next slate included; writes it."""
+    rows = form.profiles_before(ingest_boxscores_range(spark, tables_dir), as_of)
+    return store.write_and_reload(rows, store.location(spark, tables_dir, "tables", "point_in_time_features"))
+
+
+def reconcile_game_table(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
+    """Which past games of the stored table are missing, outdated or changed against landed pages."""
+    return games.reconcile(games.latest_per_game(_typed(spark, tables_dir)), ingest_boxscores_range(spark, tables_dir), as_of)
+
+
 def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw team name in the stored tables with its normalised form and how often it occurs."""
     parts = []

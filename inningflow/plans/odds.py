@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inningflow.config import SEASON
-from inningflow.operators import markets, odds_lines
+from inningflow.operators import markets, odds_lines, results
 from inningflow.operators.games import type_games
 from inningflow.operators.sequence import append_sequence
 from inningflow.sources import store
+from inningflow.sources.boxscore_pages import extract_boxscores, latest_pages
 from inningflow.sources.csv import read_csv_table, write_csv_table
 from inningflow.sources.odds_feed import flatten_odds_quotes as _flatten
 from inningflow.sources.odds_feed import rejected_payloads, with_events
 from inningflow.sources.prop_pages import extract_prop_quotes as _extract_props
+from inningflow.sources.scoreboards import scoreboard_starts
 from inningflow.sources.tables import read_table, spread
 
 
@@ -63,6 +65,25 @@ def odds_scores_csv_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exchange_as_csv(odds_with_scores(spark, tables_dir), folder)
 
 
+def odds_scores_with_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds lines with final scores even where a feed names a club differently; writes the table and
+    an audit of the aliases learnt from the schedule."""
+    lines, aliases = results.scores_with_aliases(read_table(spark, tables_dir, "odds_lines"), _typed(spark, tables_dir))
+    store.write_table(aliases, store.location(spark, tables_dir, "reports", "team_aliases"))
+    out = store.write_and_reload(lines.drop("has_game"), store.location(spark, tables_dir, "tables", "odds_scores_with_aliases"))
+    return out.select("ingest_seq", *odds_lines.ODDS_KEY, "alias", "home_record", "home_score", "away_record", "away_score")
+
+
+def season_lines_with_results(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
+    """The season's odds with results, rebuilt from landed responses and pages: opening and closing
+    line of every event and the game it was about; writes the table."""
+    lines = markets.pick_book_lines(spread(read_table(spark, tables_dir, "odds_payloads")), read_table(spark, tables_dir, "bookmakers"))
+    starts = scoreboard_starts(spread(read_table(spark, tables_dir, "scoreboard_payloads")))
+    games = latest_pages(extract_boxscores(spread(read_table(spark, tables_dir, "boxscore_pages"))))
+    out = results.with_results(results.opening_and_closing(lines), starts, games, as_of)
+    return store.write_and_reload(out, store.location(spark, tables_dir, "tables", "season_lines_with_results"))
+
+
 def unmatched_odds_matchups(spark: SparkSession, tables_dir: str, as_of: dt.date = SEASON.as_of) -> DataFrame:
     """Past odds lines whose normalised matchup finds no game."""
     return odds_lines.unmatched_odds_matchups(read_table(spark, tables_dir, "odds_lines"), _typed(spark, tables_dir), as_of)
@@ -98,7 +119,7 @@ def flatten_odds_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pick_book_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide line per event of every decimal response, from the most preferred listed book."""
     lines = markets.pick_book_lines(spread(read_table(spark, tables_dir, "odds_payloads")), read_table(spark, tables_dir, "bookmakers"))
-    return lines.drop("requested_date", "league")
+    return lines.select("payload_id", "event_pos", *odds_lines.ODDS_COLUMNS[1:])
 
 
 def odds_snapshot_as_of(

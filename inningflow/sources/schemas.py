@@ -107,5 +107,5 @@ CORRUPT = "_corrupt_record"
 ODDS_BODY = _odds_body(_D)
 ODDS_BODY_TEXT = _odds_body(_S)
 
-# Scoreboard body: only the event ids are read.
-SCOREBOARD_BODY = _schema(("events", T.ArrayType(_schema(("id", _S)))), (CORRUPT, _S))
+# Scoreboard body: only the events' ids and start times are read.
+SCOREBOARD_BODY = _schema(("events", T.ArrayType(_schema(("id", _S), ("date", _S)))), (CORRUPT, _S))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inningflow.functions.dates import iso_to_utc
 from inningflow.sources.schemas import CORRUPT, SCOREBOARD_BODY
 
 
@@ -23,13 +24,20 @@ def scoreboard_game_ids(payloads: DataFrame) -> DataFrame:
     ids that are not all digits are skipped. Map-side work per payload, then one
     de-duplicating shuffle on the output key.
     """
+    return _listed_events(payloads, "requested_date").select("game_id", "requested_date").dropDuplicates()
+
+
+def scoreboard_starts(payloads: DataFrame) -> DataFrame:
+    """One row per distinct (league, game_id, start_time) announced by any payload."""
+    events = _listed_events(payloads, "league").select("league", "game_id", iso_to_utc("event.date").alias("start_time"))
+    return events.filter(F.col("start_time").isNotNull()).dropDuplicates()
+
+
+def _listed_events(payloads: DataFrame, *keep: str) -> DataFrame:
     events = (
-        parse_scoreboards(payloads.select("requested_date", "body"))
+        parse_scoreboards(payloads.select(*keep, "body"))
         .filter("is_valid")
-        .select("requested_date", F.explode("parsed.events").alias("event"))
-    )
-    ids = events.select(
-        F.when(F.col("event.id").rlike(r"^[0-9]+$"), F.col("event.id").try_cast("bigint")).alias("game_id"),
-        "requested_date",
+        .select(*keep, F.explode("parsed.events").alias("event"))
     )
-    return ids.filter(F.col("game_id").isNotNull()).dropDuplicates(["game_id", "requested_date"])
+    game_id = F.when(F.col("event.id").rlike(r"^[0-9]+$"), F.col("event.id").try_cast("bigint"))
+    return events.select(*keep, game_id.alias("game_id"), "event").filter(F.col("game_id").isNotNull())

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from inningflow.config import SEASON
 from inningflow.operators.games import type_games, upsert_games
-from inningflow.plans.games import GAME_COLUMNS, latest_pages
+from inningflow.plans.games import GAME_COLUMNS
 from inningflow.sources import schemas, store
-from inningflow.sources.boxscore_pages import accepted, parse_pages, rejected
+from inningflow.sources.boxscore_pages import accepted, latest_pages, parse_pages, rejected
 from inningflow.sources.prop_pages import extract_prop_quotes
 from inningflow.sources.tables import read_table
 from inningflow.streaming.common import (
