@@ -4,7 +4,7 @@ A text is cut into pre-tokens by the vocabulary's split pattern, and no merge cr
 borders. Merging uses a queue over merge ranks: every rank has a bucket with the linked-list
 positions whose pair has that rank, a two-level bitmap of non-empty buckets finds the lowest
 rank by its first set bit, and entries that a neighbouring merge made stale are skipped when
-they come up. One queue serves all new pre-tokens of a few million characters, and a bucket is
+they come up. One queue serves all new pre-tokens of a million characters, and a bucket is
 merged in one go over arrays. A megabyte without a space is encoded as fast per byte as prose.
 
 A null text has no tokens. Decoding returns the exact bytes that were encoded.
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BEYOND_FFFF = re.compile("[\U00010000-\U0010ffff]")
-_CACHE_BYTES = 128 << 20
-_CHARS_AT_ONCE = 4 << 20
+_CACHE_BYTES = 32 << 20
+_CHARS_AT_ONCE = 1 << 20
 #: Stands between pre-tokens that are merged together; no UTF-8 text holds this byte.
 _WALL = b"\xff"
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningflow.llm import (
-    bpe, decontaminate, language_model, line_dedup, quality, secrets, sharding, simhash, urls,
+    alignment, bpe, decontaminate, language_model, line_dedup, mixing, quality, repeats, secrets, sharding, simhash, urls,
 )
 
 SHARDS = 16
@@ -33,6 +33,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_file() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
@@ -101,6 +106,34 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return urls.judge(spark.read.parquet(f"{tables_dir}/pages.parquet"), URL_RULES)
 
 
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words per document: how many, the one with most rounds, and digests of all
+    runs and of the text with each run cut to its first round."""
+    found = docs.select("doc_id", repeats.find_runs(F.col("text")).alias("t")).select("doc_id", "t.runs", "t.collapsed")
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", "runs", most.alias("most"), _sha256(F.array_join(lines, "")).alias("runs_sha256"), _sha256(F.col("collapsed")).alias("collapsed_sha256"))
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).cast("long").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of two tokenizers aligned over each document, weighed by how often they meet in the corpus."""
+    aligned = documents(spark, tables_dir).select("doc_id", alignment.align(F.col("text"), rank_file(), piece_file()).alias("t"))
+    digest = F.when(F.col("t.n_a") > 0, _sha256(F.col("t.groups"))).otherwise("")
+    rows = aligned.select("doc_id", "t.n_a", "t.n_b", "t.n_groups", "t.n_links", digest.alias("groups_sha256"), "t.links", "t.times")
+    counted = alignment.count_links(rows)
+    return counted.select("row.doc_id", "row.n_a", "row.n_b", "row.n_groups", "row.n_links", "n_best", "count_sum", "row.groups_sha256")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all documents so that their sources come in proportion 5 to 2 to 1, in turn."""
+    return mixing.mix(documents(spark, tables_dir)).select("doc.doc_id", "size", "source_size", "target", "taken")
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which benchmark items each document contains."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
