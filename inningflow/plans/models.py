@@ -304,7 +304,7 @@ def load_market_models(spark: SparkSession, tables_dir: str) -> dict:
     return {name: forest.load_model(model_path(spark, tables_dir, name)) for name in MARKET_MODELS}
 
 
-def _applied(rows: DataFrame, model, features: dict[str, Column], outputs: dict[str, Column]) -> DataFrame:
+def applied(rows: DataFrame, model, features: dict[str, Column], outputs: dict[str, Column]) -> DataFrame:
     """`rows` with a model's outputs, null where one of the model's own features is null."""
     complete = reduce(and_, [F.col(f).isNotNull() for f in features])
     named = rows.select(F.struct("*").alias("line"), *[c.alias(f) for f, c in features.items()])
@@ -323,10 +323,10 @@ def score_markets(models: dict, patched: DataFrame, staging: str) -> DataFrame:
     lines = scoring_features(patched)
     market = {f: F.col(f) for f in MARKET_FEATURES}
     score = {f: F.col(f) for f in SCORE_FEATURES}
-    out = _applied(lines, models["ats"], odds_lines.ats_features(), {"model_ats_pick": F.col("picked"), "ats_confidence": confidence})
-    out = _applied(out, models["market_total"], market, {"model_total_pick": F.col("picked"), "total_confidence": confidence})
+    out = applied(lines, models["ats"], odds_lines.ats_features(), {"model_ats_pick": F.col("picked"), "ats_confidence": confidence})
+    out = applied(out, models["market_total"], market, {"model_total_pick": F.col("picked"), "total_confidence": confidence})
     for side in ("home", "away"):
-        out = _applied(out, models[f"market_{side}_score"], score, {f"predicted_{side}_score": F.col("prediction")})
+        out = applied(out, models[f"market_{side}_score"], score, {f"predicted_{side}_score": F.col("prediction")})
     stored = store.write_and_reload(out.select(*[c for c in MARKET_OUTPUT if not c.endswith("_tier")]), staging)
     for market_name in ("ats", "total"):
         stored = quantile_tiers(stored, f"{market_name}_confidence", f"{market_name}_tier")
@@ -383,10 +383,10 @@ def market_picks_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     confidence = F.array_max(vector_to_array("probability"))
     for market, label in (("spread", "ats_winner"), ("total", "total_side")):
         model = forest.attach_decoder(forest.text_classifier(MARKET_FEATURES, label).fit(train))
-        out = _applied(out.drop(label), model, features, {f"{market}_pick": F.col("picked"), f"{market}_confidence": confidence})
+        out = applied(out.drop(label), model, features, {f"{market}_pick": F.col("picked"), f"{market}_confidence": confidence})
     for side in ("home", "away"):
         model = forest.forest_regressor(MARKET_FEATURES, f"{side}_score").fit(train)
-        out = _applied(out, model, features, {f"predicted_{side}_score": F.col("prediction")})
+        out = applied(out, model, features, {f"predicted_{side}_score": F.col("prediction")})
     lines = store.write_and_reload(out, folder)
     covered = F.col("home_score") + F.col("spread_diff") - F.col("away_score")
     over = F.col("home_score") + F.col("away_score") - F.col("total")

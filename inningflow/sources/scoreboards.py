@@ -27,6 +27,12 @@ def scoreboard_game_ids(payloads: DataFrame) -> DataFrame:
     return _listed_events(payloads, "requested_date").select("game_id", "requested_date").dropDuplicates()
 
 
+def listings(payloads: DataFrame) -> DataFrame:
+    """One row per (game_id, requested_date), with `landed`, the UTC day its first payload arrived."""
+    events = _listed_events(payloads, "requested_date", "fetched_at")
+    return events.groupBy("game_id", "requested_date").agg(F.min(F.to_date("fetched_at")).alias("landed"))
+
+
 def scoreboard_starts(payloads: DataFrame) -> DataFrame:
     """One row per distinct (league, game_id, start_time) announced by any payload."""
     events = _listed_events(payloads, "league").select("league", "game_id", iso_to_utc("event.date").alias("start_time"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningflow.config import SEASON
-from inningflow.operators.games import type_games, upsert_games
+from inningflow.operators.games import MATCHUP, type_games, upsert_games
+from inningflow.operators.odds_lines import last_per_key
 from inningflow.plans.games import GAME_COLUMNS
 from inningflow.sources import schemas, store
 from inningflow.sources.boxscore_pages import accepted, latest_pages, parse_pages, rejected
@@ -97,6 +98,52 @@ def refresh_boxscores_stream(spark: SparkSession, tables_dir: str, files_per_bat
     return store.read_current(spark, games_path).select(*[c for c in GAME_COLUMNS if c not in ("away_record", "home_record")])
 
 
+def _decision() -> Column:
+    """1 if a page's first-inning cells show a run, 0 if the inning ended without one, else null."""
+    digits, above_zero = (lambda c: F.col(c).rlike("^[0-9]+$")), (lambda c: F.col(c).rlike("^[0-9]*[1-9][0-9]*$"))
+    run = above_zero("away_cell") | above_zero("home_cell")
+    return F.when(run, 1).when(digits("away_cell") & digits("home_cell"), 0)
+
+
+SETTLED = ["game_id", "game_date", "away_team", "home_team", "settled_at", "yrfi", "reversed"]
+
+
+def live_first_inning_settlement(spark: SparkSession, tables_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Settle first-inning predictions as games are played: when each game's first inning was decided.
+
+    The checkpointed stream state holds each game's earliest and latest page that shows a decided
+    first inning. A micro-batch appends the games that it settled or reversed to a log and rewrites
+    nothing; a game's last entry stands. A page with a half inning still to play can decide for a
+    run, never against one. Predictions are joined by date and exact names.
+    """
+    root = stream_root(spark, tables_dir, "first_inning_settlement")
+    log = os.path.join(root, "log")
+    pages = parse_pages(read_stream(spark, tables_dir, "boxscore_pages", files_per_batch)).filter(F.col("n_team_names") >= 2)
+    decided = pages.withColumn("run", _decision()).filter(F.col("run").isNotNull())
+    page = F.struct("fetched_at", "page_id", "run", "requested_date", "away_team", "home_team")
+    games = decided.groupBy("game_id").agg(F.min(page).alias("first"), F.max(page).alias("last")).select(
+        "game_id", F.col("first.requested_date").alias("game_date"), "first.away_team", "first.home_team", F.col("first.fetched_at").alias("settled_at"),
+        F.col("first.run").alias("yrfi"), (F.col("first.run") != F.col("last.run")).alias("reversed"),
+    )
+    schema = f"batch bigint, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in games.schema.fields)}"
+
+    def standing() -> DataFrame:
+        return last_per_key(read_committed(spark, log, schema), ["game_id"], ["batch"]).select(*SETTLED)
+
+    def emit(changed: DataFrame, batch_id: int) -> None:
+        if applied(spark, log, batch_id):
+            return
+        news = changed.select(*SETTLED).exceptAll(standing().join(changed.select("game_id"), "game_id", "left_semi").select(*SETTLED))
+        mark_applied(spark, log, batch_id, write_attempt(news.select(F.lit(batch_id).cast("long").alias("batch"), *SETTLED), log, batch_id))
+
+    run_available(
+        games.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint(spark, tables_dir, "first_inning_settlement"))
+    )
+    picks = read_table(spark, tables_dir, "yrfi_picks").groupBy(*MATCHUP).agg(F.max("yrfi_prob").alias("yrfi_prob"), F.lit(True).alias("picked"))
+    hit = (F.col("yrfi_prob") >= 0.5) == (F.col("yrfi") == 1)
+    return standing().join(picks, MATCHUP, "left").select(*SETTLED, "yrfi_prob", F.when(F.col("picked"), F.coalesce(hit, F.lit(False))).alias("correct"))
+
+
 LIVE_COLUMNS = ["fetched_at", "page_id", "away_team", "home_team", "away_score", "home_score", "away_1st", "home_1st"]
 
 
