@@ -4,10 +4,10 @@ Known formats are assignments to a name such as `token` or `api_key`, cloud acce
 long hexadecimal runs. Beside them, candidate strings (runs of letters, digits and `+/_=-`)
 are scanned with a sliding window: the window's character counts are kept up to date as it
 moves by one character, which gives its Shannon entropy at every place. Each character class
-has its own threshold, since 16 symbols can't reach the entropy of 64. Candidates on the
-allow-list (checksums of packages, UUIDs, alphabets and obvious examples) are left out, and so are
-random-looking spans that lie wholly inside one of a known format. Of an address, the host and
-parts made of words and numbers are blanked; the rest is scanned like any text.
+has its own threshold, since 16 symbols can't reach the entropy of 64. Checksums of packages and
+UUIDs are left out, and so are random-looking spans that lie wholly inside one of a known format.
+Of a candidate, parts that call themselves examples are blanked; of an address, the host and parts
+made of words and numbers are. The rest is scanned like any text.
 
 Everything is built from Spark's own functions. Spans count characters from 0, end excluded.
 A null text is empty and has no spans.
@@ -15,6 +15,7 @@ A null text is empty and has no spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -33,13 +34,12 @@ HEX_BITS, MIXED_BITS = 2.9, 3.75
 ALLOWED = (
     r"(?i)^sha(1|224|256|384|512)[-_=]",
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"(?i)example|sample|dummy|placeholder|0123456789|abcdefgh|x{8}",
 )
+#: What an obvious example holds. It says so of its part of a candidate, not of what follows.
+EXAMPLE = r"(?i)example|sample|dummy|placeholder|0123456789|abcdefgh|x{8}"
 ALLOWED_BEFORE = r"(?i)sha(1|224|256|384|512)[-:= ]+$"
 
-#: What stands before a candidate inside an address, inside its host or login, and inside its query.
-_ADDRESS, _AUTHORITY, _QUERY = r"://[^\s\"'<>]*$", r"://[^\s\"'<>/?#]*$", r"://[^\s\"'<>]*[?#][^\s\"'<>]*$"
-_LOGIN_AFTER = r"^[^\s\"'<>/?#]*@"
+ADDRESS = r"://[^\s\"'<>]+"
 _MIXED_PART = r"[A-Za-z][0-9]|[0-9][A-Za-z]"
 _UUID_PART = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}/?$"
 
@@ -67,15 +67,25 @@ def _entropy_spans(value: Column, offset: Column) -> Column:
     """
     codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.ascii(c))
     least = F.when(value.rlike("^/*[0-9A-Fa-f]+/*$"), HEX_BITS).otherwise(MIXED_BITS)
+    # Bound once: what a step refers to is otherwise worked out again at every step.
+    bound = F.array(F.struct(codes.alias("codes"), least.alias("least")))
+    return F.transform(bound, lambda b: _random_windows(b["codes"], b["least"], offset))[0]
+
+
+def _random_windows(codes: Column, least: Column, offset: Column) -> Column:
     n_log_n = F.array(*[F.lit(n * log2(n) if n else 0.0) for n in range(WINDOW + 2)])
 
     def moves(i: Column) -> Column:
         out = F.when(i > WINDOW, F.struct(F.element_at(codes, i - WINDOW).alias("code"), F.lit(-1).alias("by"), F.lit(0).alias("at")))
         return F.array(out, F.struct(F.element_at(codes, i).alias("code"), F.lit(1).alias("by"), i.alias("at")))
 
-    steps = F.filter(F.flatten(F.transform(F.sequence(F.lit(1), F.length(value)), moves)), lambda s: s.isNotNull())
-    empty = F.array().cast("array<struct<start:int,end:int>>")
-    first = F.struct(F.repeat(F.lit("A"), 128).alias("counts"), F.lit(0.0).alias("total"), empty.alias("spans"))
+    steps = F.filter(F.flatten(F.transform(F.sequence(F.lit(1), F.size(codes)), moves)), lambda s: s.isNotNull())
+    span = "struct<start:int,end:int>"
+    first = F.struct(
+        F.repeat(F.lit("A"), 128).alias("counts"), F.lit(0.0).alias("total"),
+        F.array().cast(f"array<{span}>").alias("spans"), F.lit(None).cast(span).alias("open"),
+    )
+    closed = lambda state: F.when(state["open"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(state["open"])))
 
     def move(state: Column, step: Column) -> Column:
         # a character of `counts` per code: A for none, B for one and so on
@@ -84,42 +94,52 @@ def _entropy_spans(value: Column, offset: Column) -> Column:
         counts = F.overlay(state["counts"], F.char(count + step["by"] + ord("A")), step["code"] + 1, F.lit(1))
         random = (step["at"] >= WINDOW) & (log2(WINDOW) - total / WINDOW >= least)
         start, end = offset + step["at"] - WINDOW, offset + step["at"]
-        spans, size = state["spans"], F.size(state["spans"])
-        here = lambda a: F.array(F.struct(a.cast("int").alias("start"), end.cast("int").alias("end")))
-        joined = F.when((size > 0) & (F.try_element_at(spans, F.lit(-1))["end"] >= start),
-                        F.concat(F.slice(spans, F.lit(1), F.greatest(size - 1, F.lit(0))), here(F.try_element_at(spans, F.lit(-1))["start"])))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.when(random, F.coalesce(joined, F.concat(spans, here(start)))).otherwise(spans).alias("spans"))
+        joins = F.coalesce(state["open"]["end"] >= start, F.lit(False))
+        here = F.struct(F.when(joins, state["open"]["start"]).otherwise(start).cast("int").alias("start"), end.cast("int").alias("end"))
+        return F.struct(
+            counts.alias("counts"), total.alias("total"),
+            F.when(random & ~joins, closed(state)).otherwise(state["spans"]).alias("spans"), F.when(random, here).otherwise(state["open"]).alias("open"),
+        )
 
-    return F.aggregate(steps, first, move, lambda state: state["spans"])
+    return F.aggregate(steps, first, move, closed)
 
 
 def _located(matches: Column, pieces: Column) -> Column:
-    """Array of (start, end, value, before, after) from a pattern's matches and the text between them."""
+    """Array of (start, end, value, before) from a pattern's matches and the text between them."""
     gaps = F.slice(pieces, F.lit(1), F.size(matches))
     ends = running_total(F.zip_with(gaps, matches, lambda g, m: F.length(g) + F.length(m)))
-    parts = F.arrays_zip(matches.alias("value"), ends.alias("end"), gaps.alias("gap"), F.slice(pieces, F.lit(2), F.size(matches)).alias("next"))
+    parts = F.arrays_zip(matches.alias("value"), ends.alias("end"), gaps.alias("gap"))
     return F.transform(
         parts,
         lambda p: F.struct(
             (p["end"] - F.length(p["value"])).alias("start"), p["end"].alias("end"), p["value"].alias("value"),
-            F.substring(p["gap"], -200, 200).alias("before"), F.substring(p["next"], 1, 200).alias("after"),
+            F.substring(p["gap"], -20, 20).alias("before"),
         ),
     )
 
 
-def _without_harmless_parts(c: Column) -> Column:
-    """A candidate whose harmless address parts are overwritten with slashes, at the same length."""
-    value, before = c["value"], c["before"]
-    starts = value.startswith("//")
-    authority = starts | before.rlike(_AUTHORITY)
-    login = authority & ~F.substring(value, 3, 1 << 30).contains("/") & c["after"].rlike(_LOGIN_AFTER)
-    blank = lambda part: F.repeat(F.lit("/"), F.length(part))
-    host = F.when(authority & ~login, F.regexp_extract(value, "^/*[^/]*", 0)).otherwise("")
-    rest = F.substring(value, F.length(host) + 1, F.length(value))
-    # a slash ends a part of the path, but may belong to a value of the query
-    parts = F.when(login | before.rlike(_QUERY), F.split(rest, "(?<==)")).otherwise(F.split(rest, "(?<=/)"))
-    kept = F.transform(parts, lambda p: F.when(p.rlike(_MIXED_PART) & ~p.rlike(_UUID_PART), p).otherwise(blank(p)))
-    return F.when(starts | before.rlike(_ADDRESS), F.concat(blank(host), F.array_join(kept, ""))).otherwise(value)
+def _blanked(text: Column, after: str, harmless: Callable[[Column], Column]) -> Column:
+    """Text whose harmless parts are overwritten with slashes; a part ends after one of `after`."""
+    blank = lambda part: F.when(harmless(part), F.repeat(F.lit("/"), F.length(part))).otherwise(part)
+    return F.array_join(F.transform(F.split(text, f"(?<=[{after}])"), blank), "")
+
+
+def _without_harmless_parts(text: Column) -> Column:
+    """A text of the same length whose addresses keep only the parts that may hold a credential.
+
+    Those are logins, parts of the path and values of the query that mix letters and digits and
+    aren't UUIDs. The host goes.
+    """
+    plain = lambda part: ~part.rlike(_MIXED_PART) | part.rlike(_UUID_PART)
+
+    def clean(address: Column) -> Column:
+        piece = lambda pattern: F.regexp_extract(address, r"(?s)^://([^/?#]*@)?([^/?#]*)([^?#]*)(.*)$", pattern)
+        host = F.repeat(F.lit("/"), F.length(piece(2)))
+        return F.concat(F.lit("://"), _blanked(piece(1), ":=@", plain), host, _blanked(piece(3), "/", plain), _blanked(piece(4), "=", plain))
+
+    found, between = F.regexp_extract_all(text, F.lit(ADDRESS), F.lit(0)), F.split(text, ADDRESS, -1)
+    pairs = F.zip_with(between, F.concat(F.transform(found, clean), F.array(F.lit(""))), lambda b, a: F.concat(b, a))
+    return F.when(text.contains("://"), F.array_join(pairs, "")).otherwise(text)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -129,12 +149,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     patterns = dict(zip(KINDS, (ASSIGN, ACCESS, HEX, CANDIDATE)))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items()])
-    cut = found.select("doc_id", *patterns, *[F.when(F.size(k) > 0, F.split("text", p, -1)).alias(f"{k}_gaps") for k, p in patterns.items()])
+    texts = texts.withColumn("cleaned", _without_harmless_parts(F.col("text")))
+    source = dict(zip(KINDS, ("text", "text", "text", "cleaned")))
+    found = texts.select("*", *[F.regexp_extract_all(source[k], F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items()])
+    cut = found.select("doc_id", *patterns, *[F.when(F.size(k) > 0, F.split(source[k], p, -1)).alias(f"{k}_gaps") for k, p in patterns.items()])
     placed = cut.select("doc_id", *[F.when(F.size(k) > 0, _located(F.col(k), F.col(f"{k}_gaps"))).alias(k) for k in patterns])
 
     def scanned(c: Column) -> Column:
-        return F.struct(c["start"].alias("start"), _without_harmless_parts(c).alias("value"), c["before"].alias("before"))
+        value = F.when(c["value"].rlike(EXAMPLE), _blanked(c["value"], "/_=-", lambda part: part.rlike(EXAMPLE))).otherwise(c["value"])
+        return F.struct(c["start"].alias("start"), value.alias("value"), c["before"].alias("before"))
 
     def suspicious(c: Column) -> Column:
         value, before = c["value"], c["before"]
