@@ -1,14 +1,16 @@
 """Deal documents into shards of near equal size by a histogram sort.
 
-Rows are ordered by a 64-bit hash of the text, then by a hash of id and text. The boundaries
+Rows are ordered by a 64-bit hash of the text, then by a hash of id and text, then by a number
+that tells apart large groups of repeated rows. The boundaries
 between shards are found without sorting: each round counts the exact bytes below candidate
 keys across all partitions and narrows every boundary to the gap between two candidates, until
 it is within tolerance of its target or the gap holds one key. Only then are rows exchanged,
 once. What the driver sees is one count per candidate, whatever the size of the table.
 
 Equal texts share the first key, so they land in one shard unless their group is larger than
-the tolerance; such a group is cut by the second key. Repeated rows are separate rows. A null
-text has no bytes.
+the tolerance; such a group is cut by the second key, and repeated rows (same id and text) by
+the third. Columns of any name may be present; `shard` and `slot` are replaced. A null text has
+no bytes.
 """
 
 from __future__ import annotations
@@ -92,6 +94,36 @@ def boundaries(rows: DataFrame, key: str, targets: list[int], tolerance: int) ->
         gaps = [g.narrowed(t, probes, below) if i in wide else g for i, (g, t) in enumerate(zip(gaps, targets))]
 
 
+_KEYS = ("text_key", "row_key", "copy_key")
+
+
+def _past(rows: DataFrame, keys: tuple[str, ...], gap: _Gap, target: int, slack: int) -> Column:
+    """Whether a row lies past the boundary in `gap`, looked for in one group of equal keys if need be."""
+    key = F.col(keys[0])
+    if gap.miss(target) <= slack or gap.high_rows - gap.low_rows <= 1 or len(keys) == 1:
+        return key >= gap.nearer(target)
+    group, rest = rows.where(key == gap.low), target - gap.low_bytes
+    inner = boundaries(group, keys[1], [rest], slack)[0]
+    return (key > gap.low) | ((key == gap.low) & _past(group, keys[1:], inner, rest, slack))
+
+
+def _numbered_copies(keyed: DataFrame, sizes: DataFrame, slack: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a copy_key: a number per row in groups of repeated rows above `slack` bytes, else 0.
+
+    There are fewer such groups than shards / tolerance, so their keys are broadcast. Their rows are
+    written with their numbers, which therefore stay the same if a task runs again.
+    """
+    groups = sizes.groupBy("row_key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    large = groups.where((F.col("bytes") > slack) & (F.col("n") > 1)).select("row_key").checkpoint()
+    single = F.lit(0).cast("long").alias("copy_key")
+    if large.isEmpty():
+        return keyed.select("*", single), sizes.select("*", single)
+    apart = lambda rows, how: rows.join(F.broadcast(large), "row_key", how)
+    copies = apart(keyed, "left_semi").select("*", F.xxhash64(F.monotonically_increasing_id()).alias("copy_key")).checkpoint()
+    with_copies = lambda rows: apart(rows, "left_anti").select("*", single).unionByName(copies.select(*rows.columns, "copy_key"))
+    return with_copies(keyed), with_copies(sizes)
+
+
 def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, rows_per_block: int = 5_000) -> DataFrame:
     """`docs` with two more columns: shard (int) and slot (long).
 
@@ -99,27 +131,25 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, rows_p
     number a shard's rows from 0 without gaps; they are counted in blocks of about
     `rows_per_block` rows dealt by hash, so no task numbers a whole shard.
     """
-    keyed = docs.select("*", row_size(F.col("text")).alias("size_"), F.xxhash64("text").alias("text_key_"), F.xxhash64("doc_id", "text").alias("row_key_"))
-    sizes = keyed.select(F.col("size_").alias("size"), F.col("text_key_").alias("text_key"), F.col("row_key_").alias("row_key")).checkpoint()
+    own = {f"c{i}": c for i, c in enumerate(docs.columns)}  # no name of the table can clash with a helper
+    doc_id, text = (F.col(f"c{docs.columns.index(c)}") for c in ("doc_id", "text"))
+    keyed = docs.toDF(*own).select("*", row_size(text).alias("size"), F.xxhash64(text).alias("text_key"), F.xxhash64(doc_id, text).alias("row_key"))
+    sizes = keyed.select("size", "text_key", "row_key").checkpoint()
     total, n = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     slack = int(total / shards * tolerance)
-    targets = [total * i // shards for i in range(1, shards)]
+    keyed, sizes = _numbered_copies(keyed, sizes, slack)
 
+    targets = [total * i // shards for i in range(1, shards)]
     shard = F.lit(0)
     for gap, target in zip(boundaries(sizes, "text_key", targets, slack), targets):
-        key, inner = gap.nearer(target), _LOWEST
-        if gap.miss(target) > slack and gap.high_rows - gap.low_rows > 1:  # inside one large group of equal texts
-            key, rest = gap.low, target - gap.low_bytes
-            inner = boundaries(sizes.where(F.col("text_key") == key), "row_key", [rest], slack)[0].nearer(rest)
-        past = (F.col("text_key_") > key) | ((F.col("text_key_") == key) & (F.col("row_key_") >= inner))
-        shard = shard + past.cast("int")
+        shard = shard + _past(sizes, _KEYS, gap, target, slack).cast("int")
 
     blocks = n // (shards * rows_per_block) + 1
-    dealt = keyed.withColumns({"shard": shard, "block_": F.pmod(F.xxhash64("row_key_"), F.lit(blocks))})
-    counts = sizes.toDF("size_", "text_key_", "row_key_").select(shard.alias("shard"), F.pmod(F.xxhash64("row_key_"), F.lit(blocks)).alias("block_"))
-    earlier = Window.partitionBy("shard").orderBy("block_").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.groupBy("shard", "block_").agg(F.count("*").alias("n_")).select("shard", "block_", F.coalesce(F.sum("n_").over(earlier), F.lit(0)).alias("start_"))
-    place = F.row_number().over(Window.partitionBy("shard", "block_").orderBy("text_key_", "row_key_"))
-    numbered = dealt.withColumn("place_", place).join(starts, ["shard", "block_"])
-    own = [c for c in docs.columns if c not in ("shard", "slot")]
-    return numbered.select(*own, "shard", (F.col("start_") + F.col("place_") - 1).alias("slot"))
+    place = {"shard": shard, "block": F.pmod(F.xxhash64("row_key", "copy_key"), F.lit(blocks))}
+    earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = sizes.withColumns(place).groupBy("shard", "block").agg(F.count("*").alias("n"))
+    starts = counts.select("shard", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    number = F.row_number().over(Window.partitionBy("shard", "block").orderBy(*_KEYS))
+    numbered = keyed.withColumns(place).withColumn("number", number).join(starts, ["shard", "block"])
+    kept = [F.col(c).alias(name) for c, name in own.items() if name not in ("shard", "slot")]
+    return numbered.select(*kept, "shard", (F.col("start") + F.col("number") - 1).alias("slot"))

@@ -37,6 +37,16 @@ def test_a_third_of_equal_texts_is_cut_and_small_groups_stay_whole(spark):
     assert sum(len(p) > 1 for t, p in places.items() if t != "the same text") <= 7
 
 
+def test_repeated_rows_are_cut_and_names_may_clash(spark):
+    rows = [(7, "the same row")] * 1000 + [(i, f"text {i}") for i in range(48)]
+    docs = spark.createDataFrame([(*r, 1, 2, 3) for r in rows], "doc_id long, text string, size long, start long, copy_key long")
+    found = sharding.assign_shards(docs, 4, rows_per_block=50)
+    assert found.columns == [*docs.columns, "shard", "slot"]
+    found = found.collect()
+    assert sorted(tuple(r)[:5] for r in found) == sorted((*r, 1, 2, 3) for r in rows)
+    check_shards(found, 4, 30)
+
+
 def test_shards_of_odd_rows(spark, odd):
     check_shards(sharding.assign_shards(documents(spark), 3).collect(), 3, 9000)
     assert sharding.assign_shards(documents(spark, []), 4).count() == 0
