@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from inningflow.operators.markets import pick_book_lines
 from inningflow.operators.odds_lines import ODDS_COLUMNS, ODDS_KEY, last_per_key
-from inningflow.sources import store
+from inningflow.sources.monthly import MonthlyTable, month, months_of
 from inningflow.sources.odds_feed import rejected_payloads
 from inningflow.sources.tables import read_table
 from inningflow.streaming.common import (
-    applied,
     checkpoint,
-    mark_applied,
-    read_state,
     read_stream,
     run_available,
     stream_root,
@@ -31,12 +28,12 @@ def refresh_odds_stream(spark: SparkSession, tables_dir: str, files_per_batch: i
 
     Stored lines come first (in ingest_seq order), then every preferred-book line of every
     response, ordered by the response's time (snapshot, else fetch), payload id and event
-    position. Each micro-batch merges its lines into the state by keeping the last line per
-    key; the merge is order-free, so batch boundaries, arrival order, duplicate landings and
-    restarts do not change the table. Unparseable bodies are recorded per batch.
+    position. Each micro-batch merges its lines into the months they belong to, by keeping the
+    last line per key, and leaves the other months as they are. The merge is order-free, so batch
+    boundaries, arrival order, duplicate landings and restarts do not change the table.
+    Unparseable bodies are recorded per batch.
     """
-    root = stream_root(spark, tables_dir, "refresh_odds")
-    state_path = os.path.join(root, "odds_lines")
+    root = stream_root(spark, tables_dir, "refreshed_odds")
     books = read_table(spark, tables_dir, "bookmakers")
     stored = read_table(spark, tables_dir, "odds_lines").select(
         *ODDS_COLUMNS,
@@ -45,9 +42,12 @@ def refresh_odds_stream(spark: SparkSession, tables_dir: str, files_per_batch: i
         F.lit(None).cast("bigint").alias("_payload_id"),
         F.lit(None).cast("int").alias("_event_pos"),
     )
+    table = MonthlyTable(spark, os.path.join(root, "odds_lines"), stored.schema)
+    if not table.exists:
+        table.replace(last_per_key(stored, ODDS_KEY, ORDER))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if applied(spark, state_path, batch_id):
+        if table.applied(batch_id):
             return
         write_attempt(rejected_payloads(batch), os.path.join(root, "rejects"), batch_id)
         times = batch.select("payload_id", F.coalesce("snapshot_at", "fetched_at").alias("_s"))
@@ -60,16 +60,13 @@ def refresh_odds_stream(spark: SparkSession, tables_dir: str, files_per_batch: i
             F.col("payload_id").alias("_payload_id"),
             F.col("event_pos").alias("_event_pos"),
         )
-        prev = read_state(spark, state_path)
-        base = stored if prev is None else prev
-        store.write_table(last_per_key(base.unionByName(candidates), ODDS_KEY, ORDER), state_path)
-        mark_applied(spark, state_path, batch_id)
+        landed = spark.read.schema(table.schema).parquet(write_attempt(candidates, os.path.join(root, "lines"), batch_id))
+        touched = months_of(landed, F.array(month(F.col("game_date"))))
+        table.replace(last_per_key(table.read(touched).unionByName(landed), ODDS_KEY, ORDER), touched, batch_id)
 
     run_available(
         read_stream(spark, tables_dir, "odds_payloads", files_per_batch)
         .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint(spark, tables_dir, "refresh_odds"))
+        .option("checkpointLocation", checkpoint(spark, tables_dir, "refreshed_odds"))
     )
-    current = read_state(spark, state_path)
-    table = stored if current is None else current
-    return table.select(*ODDS_COLUMNS[1:])
+    return table.read().select(*ODDS_COLUMNS[1:])

@@ -7,13 +7,16 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from inningflow.config import SEASON
-from inningflow.operators.games import MATCHUP, type_games, upsert_games
+from inningflow.functions.numbers import yrfi_flag
+from inningflow.operators.games import MATCHUP, type_games
 from inningflow.operators.odds_lines import last_per_key
 from inningflow.plans.games import GAME_COLUMNS
-from inningflow.sources import schemas, store
-from inningflow.sources.boxscore_pages import accepted, latest_pages, parse_pages, rejected
+from inningflow.sources import fs, schemas, store
+from inningflow.sources.boxscore_pages import accepted, parse_pages
+from inningflow.sources.monthly import MonthlyTable, month, months_of
 from inningflow.sources.prop_pages import extract_prop_quotes
 from inningflow.sources.tables import read_table
 from inningflow.streaming.common import (
@@ -51,51 +54,68 @@ def prop_quotes_stream(spark: SparkSession, tables_dir: str, files_per_batch: in
     return read_committed(spark, out, schema)
 
 
+PAGE_GAME = ["game_date", "away_team", "home_team", "away_record", "home_record", "away_score", "home_score", "away_1st", "home_1st"]
+REFRESHED = "game_id long, game_date date, away_team string, home_team string, away_record string, home_record string, away_score int, home_score int, away_1st int, home_1st int, ingest_seq long, from_page boolean, replaced boolean"
+
+
+def merge_games(kept: DataFrame, changed: DataFrame) -> DataFrame:
+    """Months of the refreshed game table after some games' newest pages changed.
+
+    `kept` are the months' rows so far, `changed` the changed games as they are now. A stored game
+    whose matchup a page covers is marked `replaced`, not removed: it counts again if that page's
+    game moves to another date.
+    """
+    ids = changed.select(F.col("game_id").alias("changed_id"))
+    others = kept.filter("from_page").join(ids, F.col("game_id").eqNullSafe(F.col("changed_id")), "left_anti")
+    pages = others.unionByName(changed)
+    covered = pages.select(*MATCHUP, F.lit(True).alias("covered")).distinct()
+    stored = kept.filter("not from_page").join(covered, MATCHUP, "left").withColumn("replaced", F.col("covered").isNotNull())
+    return pages.unionByName(stored.drop("covered"))
+
+
 def refresh_boxscores_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Keep the game table current from box score pages as they land, corrections of any age
     included.
 
-    State is the newest parsed page per game. Each micro-batch keeps its own newest page per
-    game, merges it with the state (newer fetch wins), quarantines rejected pages, and rewrites
-    the game table: stored games whose matchup a page now covers are replaced by the page's
-    game. The merge is order-free, so batch boundaries and restarts do not change the result.
+    The first stream parses each page once and appends it to the parsed pages, with rejected ones in
+    a quarantine folder of their own. The second holds each game's newest page in its checkpointed
+    state, with the months that the game's pages have named; a micro-batch rewrites only those months
+    of the game table. The newest page wins in any order, so batch boundaries and restarts do not
+    change the result. The table starts from the stored games of the first run.
     """
-    root = stream_root(spark, tables_dir, "refresh_boxscores")
-    state_path, games_path = os.path.join(root, "latest_pages"), os.path.join(root, "games")
-    existing = type_games(read_table(spark, tables_dir, "boxscores"))
+    root = stream_root(spark, tables_dir, "refreshed_games")
+    parsed_path = os.path.join(root, "parsed")
+    parsed = parse_pages(read_stream(spark, tables_dir, "boxscore_pages", files_per_batch)).withColumn("quarantined", F.col("n_team_names") < 2)
+    run_available(
+        parsed.writeStream.format("parquet").partitionBy("quarantined").option("path", parsed_path)
+        .option("checkpointLocation", os.path.join(root, "checkpoint-pages"))
+    )
+
+    games = MonthlyTable(spark, os.path.join(root, "games"), StructType.fromDDL(REFRESHED))
+    if not games.exists:
+        existing = type_games(read_table(spark, tables_dir, "boxscores"))
+        games.replace(existing.withColumns({"from_page": F.lit(False), "replaced": F.lit(False)}))
+    base = games.read().filter("not from_page").agg(F.coalesce(F.max("ingest_seq"), F.lit(0))).first()[0]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if applied(spark, state_path, batch_id):
+        if games.applied(batch_id):
             return
-        parsed = parse_pages(batch)
-        write_attempt(rejected(parsed), os.path.join(root, "quarantine"), batch_id)
-        newest = latest_pages(accepted(parsed))
-        prev = read_state(spark, state_path)
-        merged = newest if prev is None else latest_pages(prev.unionByName(newest))
-        state = store.write_and_reload(merged, state_path)
-        rows = state.select(
-            "game_id",
-            F.col("requested_date").alias("game_date"),
-            "away_team",
-            "home_team",
-            "away_record",
-            "home_record",
-            "away_score",
-            "home_score",
-            "away_1st",
-            "home_1st",
+        changed = spark.read.schema(batch.schema).parquet(write_attempt(batch, os.path.join(root, "changes"), batch_id))
+        rows = changed.select(
+            "game_id", *[f"page.{c}" for c in PAGE_GAME], (F.coalesce("game_id", F.lit(0)) + base + 1).alias("ingest_seq"),
+            F.lit(True).alias("from_page"), F.lit(False).alias("replaced"),
         )
-        store.write_table(upsert_games(existing, rows).select(*GAME_COLUMNS), games_path)
-        mark_applied(spark, state_path, batch_id)
-
-    run_available(
-        read_stream(spark, tables_dir, "boxscore_pages", files_per_batch)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint(spark, tables_dir, "refresh_boxscores"))
-    )
-    if read_state(spark, games_path) is None:
-        return existing.select(*[c for c in GAME_COLUMNS if c not in ("away_record", "home_record")])
-    return store.read_current(spark, games_path).select(*[c for c in GAME_COLUMNS if c not in ("away_record", "home_record")])
+        touched = months_of(changed, F.col("months"))
+        games.replace(merge_games(games.read(touched), rows), touched, batch_id)
+
+    if fs.is_dir(spark, parsed_path):
+        landed = spark.readStream.schema(parsed.schema).option("maxFilesPerTrigger", files_per_batch).parquet(parsed_path)
+        page = F.struct("fetched_at", "page_id", F.col("requested_date").alias("game_date"), *PAGE_GAME[1:])
+        newest = landed.filter("not quarantined").groupBy("game_id").agg(F.max(page).alias("page"), F.collect_set(month(F.col("requested_date"))).alias("months"))
+        run_available(newest.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", os.path.join(root, "checkpoint-games")))
+    table = games.read().filter("not replaced").withColumn("yrfi", yrfi_flag("away_1st", "home_1st"))
+    played = F.col("away_score").isNotNull() & F.col("home_score").isNotNull()
+    return table.withColumn("is_played", played).select(*[c for c in GAME_COLUMNS if c not in ("away_record", "home_record")])
 
 
 def _decision() -> Column:

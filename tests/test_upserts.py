@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -312,3 +313,33 @@ def test_backfill_in_two_ranges_keeps_both(spark, sf001):
     again = games.ingest_boxscores_range(spark, sf001, start, end)
     assert first and {r[0] for r in first} <= {r[0] for r in both} == {r[0] for r in read(again)}
     assert again.select("ingest_seq").distinct().count() == again.count()
+
+
+def test_a_batch_rewrites_only_its_months(spark, sf001, tmp_path):
+    # Pages of one game land day by day: its date moves to the next month, over a stored game there.
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    tables = _split_copy(sf001, tmp_path / "tables", {"boxscore_pages": 1})
+    landing = tmp_path / "tables" / "boxscore_pages.parquet"
+    source = pq.read_table(landing / "part-0.parquet")
+    game = next(g for g, p in latest_pages(tables).items() if p["requested_date"] == dt.date(2026, 5, 20))
+    own = max((r for r in source.to_pylist() if r["game_id"] == game), key=lambda r: (r["fetched_at"], r["page_id"]))
+
+    def land(day, n):
+        row = own | {"page_id": 10**9 + n, "requested_date": day, "fetched_at": dt.datetime(2026, 9, n)}
+        pq.write_table(pa.Table.from_pylist([row], source.schema), landing / f"late-{n}.parquet")
+
+    def refresh():
+        rows = stream_pages.refresh_boxscores_stream(spark, tables).collect()
+        table = stream_pages.MonthlyTable(spark, os.path.join(stream_pages.stream_root(spark, tables, "refreshed_games"), "games"), None)
+        return rows, table.state["months"]
+
+    before, folders = refresh()
+    for n, day in enumerate([dt.date(2026, 6, 3), dt.date(2026, 5, 20)], 1):
+        land(day, n)
+        rows, now = refresh()
+        assert max((r.ingest_seq, r.game_date) for r in rows if r.game_id == game)[1] == day
+        assert {m for m in now if now[m] != folders.get(m)} == {"2026-05", "2026-06"}
+        folders = now
+    assert norm_rows([tuple(r) for r in rows]) == norm_rows([tuple(r) for r in before])
