@@ -23,11 +23,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that other documents repeat; `n_chars`, where there is one, follows the text."""
-    cut = line_dedup.dedup_lines(docs).select("doc.*", F.col("text").alias("new_text_"))
-    changed = {"text": F.col("new_text_")}
+    cut = line_dedup.dedup_lines(docs)
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("text").eqNullSafe(F.col("new_text_")), F.col("n_chars")).otherwise(F.length("new_text_").cast(docs.schema["n_chars"].dataType))
-    return cut.withColumns(changed).drop("new_text_")
+        same = F.col("text").eqNullSafe(F.col("doc.text"))
+        changed["n_chars"] = F.when(same, F.col("doc.n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the texts' token ids."""
+    """Add the texts' token ids; an earlier `token_ids` column is replaced, as its ids may be of other texts."""
     return docs.withColumn("token_ids", bpe.encode(F.col("text"), rank_file()))
 
 

@@ -176,30 +176,40 @@ def similar_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _parts(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Rows (fp, first_id, part): each distinct fingerprint's smallest doc_id, and its group, which
+    is named by one of its fingerprints."""
+    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    parts = connected_components(similar_links(classes, max_bits))
+    return classes.join(parts, classes.fp == parts.node, "left").select("fp", "first_id", F.coalesce("component", "fp").alias("part")).checkpoint()
+
+
 def duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row per row of `docs`: doc_id, fp (long), part and component_id.
 
-    `part` names the group by one of its fingerprints. component_id is the smallest doc_id of the group; rows without an id join groups but don't
-    name them, so it is null only where no row of the group has an id.
+    `part` names the group by one of its fingerprints. component_id is the smallest doc_id of the
+    group; rows without an id join groups but don't name them, so it is null only where no row of
+    the group has an id. The groups are written before the rows are joined, so that Spark can split
+    a fingerprint that very many documents share over several tasks.
     """
     prints = docs.select("doc_id", with_fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    parts = connected_components(similar_links(classes, max_bits))
-    named = classes.join(parts, classes.fp == parts.node, "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("part")
-    )
+    named = _parts(prints, max_bits)
     names = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    return prints.join(named.join(names, "part"), "fp").select("doc_id", "fp", "part", "component_id")
+    return prints.join(named.join(names, "part").checkpoint(), "fp").select("doc_id", "fp", "part", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Keep one document of each group: the smallest doc_id, ids before nulls.
 
-    Rows that share a kept id and fingerprint are repeats of one document; one of them stays.
+    Rows that share a kept id are told apart by fingerprint, then by a hash of the text; of rows
+    that agree in all three, repeats of one document, one stays. Each text is read for its
+    fingerprint once.
     """
-    whole = docs.select(F.struct("*").alias("doc"), with_fingerprint(F.col("text"), shingle_words).alias("fp"))
-    groups = duplicate_groups(docs, shingle_words, max_bits)
-    best = groups.groupBy("part").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "fp")).alias("best"))
-    keys = best.select(F.col("best.doc_id").alias("keep_id"), F.col("best.fp").alias("keep_fp"))
-    kept = whole.join(keys, F.col("doc.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("fp") == F.col("keep_fp")), "left_semi")
-    return kept.groupBy(F.col("doc.doc_id").alias("keep_id"), "fp").agg(F.first("doc").alias("doc")).select("doc.*")
+    body = F.xxhash64("text")
+    prints = docs.select("doc_id", body.alias("body"), with_fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "fp", "body")).alias("best")
+    best = prints.groupBy("fp").agg(first).join(_parts(prints, max_bits).select("fp", "part"), "fp").groupBy("part").agg(F.min("best").alias("best"))
+    keys = best.select(F.col("best.doc_id").alias("keep_id"), F.col("best.body").alias("keep_body"))
+    whole = docs.select(F.struct("*").alias("doc"), body.alias("body"))
+    kept = whole.join(keys, F.col("doc.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("body") == F.col("keep_body")), "left_semi")
+    return kept.groupBy(F.col("doc.doc_id").alias("keep_id"), "body").agg(F.first("doc").alias("doc")).select("doc.*")

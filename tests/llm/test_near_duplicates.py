@@ -98,3 +98,11 @@ def test_components_of_long_chains_and_hubs(spark):
 def test_no_documents(spark):
     assert plain(simhash.duplicate_groups(documents(spark, []))) == []
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_one_row_stays_where_texts_share_an_id_and_a_fingerprint(spark):
+    rows = [(1, "One two three four five"), (1, "one  TWO three four five"), (1, "one  TWO three four five"), (2, "one two three four five"), (3, "else")]
+    kept = plain(simhash.drop_near_duplicates(documents(spark, rows)).select("doc_id", "text"))
+    assert len(kept) == 2 and kept[0] in rows[:2] and kept[1] == (3, "else")
+    again = simhash.drop_near_duplicates(documents(spark, rows[::-1])).select("doc_id", "text")
+    assert plain(again) == kept

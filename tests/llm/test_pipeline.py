@@ -17,3 +17,9 @@ def test_every_stage_takes_odd_and_empty_tables(spark, odd):
             kept = stage(spark, docs, odd)
             assert [c for c in kept.columns if c != "token_ids"] == docs.columns
             assert kept.count() <= len(rows)
+
+
+def test_removing_lines_keeps_columns_of_any_name(spark, odd):
+    docs = spark.createDataFrame([(i, f"own {i}\na line that three documents share", 7, "kept") for i in range(3)], "doc_id long, text string, n_lines int, new_text_ string")
+    found = sorted(map(tuple, corpus_pipeline.drop_shared_lines(spark, docs, odd).collect()))
+    assert found == [(0, "own 0", 7, "kept"), (1, "own 1", 7, "kept"), (2, "own 2\na line that three documents share", 7, "kept")]
