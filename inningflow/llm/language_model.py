@@ -51,6 +51,15 @@ def _unpacked(data: pa.BinaryScalar) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data.as_py(), np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Rising hashes as bytes of their steps, whose highest bytes are mostly 0."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: pa.BinaryScalar) -> np.ndarray:
+    return np.cumsum(_unpacked(data).view(np.uint64), dtype=np.uint64)
+
+
 class Block:
     """The words and word pairs of some documents, numbered from 0."""
 
@@ -74,10 +83,14 @@ class Block:
 
     @staticmethod
     def _dealt(keys: np.ndarray, pieces: int) -> tuple[np.ndarray, np.ndarray]:
-        """Order of the keys by hash range, and where each range starts."""
-        piece = (keys >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)
-        order = np.argsort(piece, kind="stable")
-        return order, np.searchsorted(piece[order], np.arange(pieces + 1, dtype=np.uint64))
+        """Order of the keys by hash, and where each hash range starts.
+
+        Counts come back in this order to a block built anew, whose texts may then arrive in
+        another order: so it rests on the hashes alone.
+        """
+        order = np.argsort(keys)
+        piece = (keys[order] >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)
+        return order, np.searchsorted(piece, np.arange(pieces + 1, dtype=np.uint64))
 
     def counts(self, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often the learnt texts hold each word and each pair."""
@@ -98,7 +111,7 @@ def _pack(pieces: int):
         for p in range(pieces):
             w = block.word_order[block.word_cuts[p] : block.word_cuts[p + 1]]
             q = block.pair_order[block.pair_cuts[p] : block.pair_cuts[p + 1]]
-            rows.append((p, n, block.words[w].tobytes(), _packed(words[w]), block.pairs[q].tobytes(), _packed(pairs[q])))
+            rows.append((p, n, _packed_keys(block.words[w]), _packed(words[w]), _packed_keys(block.pairs[q]), _packed(pairs[q])))
         names = ["piece", "block", "words", "word_counts", "pairs", "pair_counts"]
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
@@ -108,7 +121,7 @@ def _pack(pieces: int):
 
 def _summed(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, list[bytes]]:
     """Totals per distinct key, and for each row the totals of its keys."""
-    parts = [np.frombuffer(k.as_py(), np.uint64) for k in keys]
+    parts = [_unpacked_keys(k) for k in keys]
     own = np.concatenate([_unpacked(c) for c in counts])
     _, at = np.unique(np.concatenate(parts), return_inverse=True)
     total = np.zeros(int(at.max()) + 1 if len(at) else 0, np.int64)

@@ -2,9 +2,11 @@ import zlib
 from collections import Counter
 from math import isclose, log10
 
+import numpy as np
+import pyarrow as pa
 from rows import TEXTS, documents
 
-from inningflow.llm.language_model import PAIR_SHARE, score_texts
+from inningflow.llm.language_model import PAIR_SHARE, Block, score_texts
 from inningflow.llm.queries import documents as table
 
 
@@ -51,6 +53,17 @@ def test_model_beats_plain_word_counts_on_held_out_texts(spark, odd):
     assert sum(r.score for r in found if r.held_out) > sum(r.base_score for r in found if r.held_out)
 
 
+def test_counts_fit_a_block_whose_texts_arrive_in_another_order():
+    texts = [None if t is None else t.encode() for _, t in TEXTS]
+    first, again = (Block(pa.chunked_array([pa.array(t, pa.binary())]), 8) for t in (texts, texts[::-1]))
+    for keys in ("words", "pairs"):
+        order = keys[:-1] + "_order"
+        assert np.array_equal(getattr(first, keys)[getattr(first, order)], getattr(again, keys)[getattr(again, order)])
+    learnt = np.arange(len(texts)) % 3 > 0
+    for mine, other, order in zip(first.counts(learnt), again.counts(learnt[::-1]), ("word_order", "pair_order")):
+        assert np.array_equal(mine[getattr(first, order)], other[getattr(again, order)])
+
+
 def test_few_or_no_documents(spark):
     assert score_texts(documents(spark, [])).count() == 0
     only = [(i, "text") for i in range(100) if zlib.crc32(str(i).encode()) % 10 == 0][:1]  # nothing to learn from
