@@ -5,9 +5,12 @@ after it carries the smoothed log-probability of the pair; a failure arc leads t
 without context, whose arcs carry smoothed word probabilities. A text is scored in one walk
 from left to right that carries the state along and adds up log10 probabilities.
 
-    P(w)     = (count(w) + m / (V + 1)) / (N + m)        m: words seen once, at least 1
+    P(w)     = (count(w) + m / (V + 1)) / (N + m)        m: words seen once, at least (V + 1) / 10
     P(w | v) = share * count(v w) / count(v) + (1 - share) * P(w)
 
+In a corpus of repeated texts hardly any word is seen once; the least m keeps new words as likely
+there as adding 0.1 to every count would.
+
 No process holds the whole model. Documents are dealt into blocks of a few megabytes; a block
 packs the hashes and counts of its words and pairs by hash range, each range is summed over all
 blocks in one task, and every block gets back the corpus counts of just what it contains, from
@@ -144,7 +147,7 @@ class Automaton:
     """The part of the model that a block's texts can reach."""
 
     def __init__(self, block: Block, words: np.ndarray, pairs: np.ndarray, n_tokens: int, n_kinds: int, n_once: int, pair_share: float) -> None:
-        spare = max(n_once, 1)
+        spare = max(n_once, (n_kinds + 1) / 10)
         chance = (words + spare / (n_kinds + 1)) / (n_tokens + spare)
         self.root = np.log10(chance).tolist()
         seen_before = words.copy()

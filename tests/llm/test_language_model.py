@@ -19,7 +19,7 @@ def brute(rows):
             words.update(split(t))
             pairs.update(zip([b" ", *split(t)], split(t)))
     before = {**words, b" ": words[b"\n"]}
-    n, v, m = words.total(), len(words), max(sum(c == 1 for c in words.values()), 1)
+    n, v, m = words.total(), len(words), max(sum(c == 1 for c in words.values()), (len(words) + 1) / 10)
     chance = lambda w: (words[w] + m / (v + 1)) / (n + m)
 
     def step(h, w):
@@ -64,6 +64,14 @@ def test_counts_fit_a_block_whose_texts_arrive_in_another_order():
         assert np.array_equal(mine[getattr(first, order)], other[getattr(again, order)])
 
 
+def test_new_words_stay_likely_in_a_corpus_of_repeated_texts(spark):
+    out = [zlib.crc32(str(i).encode()) % 10 == 0 for i in range(400)]
+    rows = [(i, f"new{i} words{i} in{i} w1" if held else " ".join(f"w{i % 20 * k}" for k in range(9))) for i, held in enumerate(out)]
+    found = score_texts(documents(spark, rows)).collect()
+    check(found, rows)
+    assert all(r.score > r.base_score - 0.1 * r.n_tokens for r in found if r.held_out)
+
+
 def test_few_or_no_documents(spark):
     assert score_texts(documents(spark, [])).count() == 0
     only = [(i, "text") for i in range(100) if zlib.crc32(str(i).encode()) % 10 == 0][:1]  # nothing to learn from
