@@ -8,11 +8,10 @@ innings in its header row and the away, then home, rows in its body.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inningflow.functions.markup import Element, Scan, text
+from inningflow.functions.markup import Element, Scan, read_pages, text
 
 _PAGE = Scan(
     Element("h2", "ScoreCell__TeamName"),
@@ -22,8 +21,6 @@ _PAGE = Scan(
 )
 _TABLE = Scan(*map(Element, ("thead", "tbody", "tr", "th", "td")))
 _TEXTS = "struct<names: array<string>, records: array<string>, scores: array<string>, has_table: boolean, innings: array<string>, away_cells: array<string>, home_cells: array<string>>"
-_LIST = pa.list_(pa.string())
-_TEXTS_ARROW = pa.struct({"names": _LIST, "records": _LIST, "scores": _LIST, "has_table": pa.bool_(), "innings": _LIST, "away_cells": _LIST, "home_cells": _LIST})
 
 
 def _linescore(table: str) -> dict:
@@ -43,10 +40,6 @@ def read_page(page: str) -> dict:
     return texts | {"has_table": bool(tables)} | _linescore(tables[0] if tables else "")
 
 
-def _texts(pages: pa.Array) -> pa.Array:
-    return pa.array((read_page(page.as_py() or "") for page in pages), _TEXTS_ARROW)
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Every page with its extracted columns, each page scanned once; `n_team_names < 2` marks a page that yields no game.
 
@@ -64,7 +57,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     def runs(side: str) -> Column:
         return F.when(F.col(f"{side}_cell").rlike(r"^[0-9]+$"), F.coalesce(F.col(f"{side}_cell").try_cast("int"), F.lit(0))).otherwise(F.lit(0))
 
-    read = pages.select("page_id", "game_id", "requested_date", "fetched_at", F.arrow_udf(_texts, _TEXTS).asNondeterministic()("html").alias("t")).select(
+    read = pages.select("page_id", "game_id", "requested_date", "fetched_at", read_pages(read_page, _TEXTS).alias("t")).select(
         "page_id",
         "game_id",
         "requested_date",

@@ -8,6 +8,7 @@ import pytest
 from inningflow.sources.boxscore_pages import accepted, parse_pages, rejected
 from inningflow.sources.odds_feed import with_events
 from inningflow.sources.prop_pages import extract_prop_quotes
+from inningflow.sources.tables import read_table
 from inningflow.functions.markup import Element, Scan, text
 from inningflow.functions.numbers import text_int
 
@@ -112,3 +113,9 @@ def test_only_decimal_text_is_a_number(spark):
     values = {"4": 4, "4.0": 4, " 4 ": 4, "-3": -3, "1e1": 10, "4d": None, "3f": None, "0x1p3": None, "nan": None, "": None, "X": None}
     df = spark.createDataFrame([(v,) for v in values], "v string")
     assert {r.v: r.n for r in df.select("v", text_int("v").alias("n")).collect()} == values
+
+
+def test_pages_reach_the_parsers_a_few_at_a_time(spark, sf001):
+    for table, parse in (("prop_pages", extract_prop_quotes), ("boxscore_pages", parse_pages)):
+        plan = parse(read_table(spark, sf001, table))._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
