@@ -39,6 +39,15 @@ def test_split_jobs(spark, sf001):
     assert {r.is_test for r in approx} == {True, False}
 
 
+def test_stored_lines_are_never_broadcast_to_be_scored_or_split(spark, sf001):
+    """Small files may hold many rows: only one row per label goes to every task."""
+    scored = odds.odds_with_scores(spark, sf001)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan(scored)
+    split = plan(stratified_split(scored.dropna(), "bookmaker_used", ["ingest_seq"]))
+    assert "BroadcastHashJoin" in split and "BuildLeft" not in split
+
+
 def test_approximate_split_shares(spark):
     df = spark.range(60000).select(F.col("id").alias("ingest_seq"), (F.col("id") % 3 == 0).cast("int").alias("yrfi"))
     small = spark.range(5).select((F.col("id") + 10**6).alias("ingest_seq"), F.lit(7).alias("yrfi"))
